@@ -36,8 +36,7 @@ def _norm(v):
 
 def rows(table) -> list[tuple]:
     cols = [table.column(i).to_pylist() for i in range(table.num_columns)]
-    out = [tuple(_norm(v) for v in r) for r in zip(*cols)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x) if isinstance(x, float) else x) for x in r))
+    return [tuple(_norm(v) for v in r) for r in zip(*cols)]
 
 
 def _close(a, b, rel: float) -> bool:
@@ -51,7 +50,7 @@ def _close(a, b, rel: float) -> bool:
 
 
 def _float_free_key(r: tuple):
-    exact = tuple(("f",) if isinstance(x, float) else (x is None, str(x)) for x in r)
+    exact = tuple((0, "") if isinstance(x, float) else (1, "") if x is None else (2, str(x)) for x in r)
     approx = tuple(round(x, 6) if isinstance(x, float) and math.isfinite(x) else 0.0 for x in r)
     return exact, approx
 
