@@ -72,3 +72,24 @@ def test_more_reports_match_sql(spark, name, scale):
     fn, sql = MORE[name]
     folder = data_dir(scale)
     assert_same(fn(spark, folder), duck(sql, folder))
+
+from tidemark.plans import signal_stats as ss  # noqa: E402
+
+STATS = {
+    "signal_daily_stats": (ss.signal_daily_stats, ss.SIGNAL_DAILY_STATS_SQL),
+    "signal_missing_seconds": (ss.signal_missing_seconds, ss.SIGNAL_MISSING_SECONDS_SQL),
+    "rolling_mean_60s": (ss.rolling_mean_60s, ss.ROLLING_MEAN_60S_SQL),
+    "fill_missing_seconds": (ss.fill_missing_seconds, ss.FILL_MISSING_SECONDS_SQL),
+    "zscore_outliers": (ss.zscore_outliers, ss.ZSCORE_OUTLIERS_SQL),
+    "signal_correlation_daily": (ss.signal_correlation_daily, ss.SIGNAL_CORRELATION_DAILY_SQL),
+    "signal_linear_fit_daily": (ss.signal_linear_fit_daily, ss.SIGNAL_LINEAR_FIT_DAILY_SQL),
+    "stuck_signal_runs": (ss.stuck_signal_runs, ss.STUCK_SIGNAL_RUNS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STATS))
+def test_stats_match_sql(spark, name, scale):
+    fn, sql = STATS[name]
+    folder = data_dir(scale)
+    assert_same(fn(spark, folder), duck(sql, folder), rel=1e-6)
