@@ -28,7 +28,7 @@ def read_gap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap_history(spark, tables_dir).select("file", "init_gap", "end_gap", "date").distinct()
 
 
-_HISTORY_SQL = """
+GAP_HISTORY_SQL = """
 SELECT file,
   try_strptime(CASE WHEN regexp_full_match(replace(init_gap, 'T', ' '), '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
                THEN replace(init_gap, 'T', ' ') END, '%Y-%m-%d %H:%M:%S') AS init_gap,
@@ -38,7 +38,7 @@ SELECT file,
 FROM gap_reports
 """
 
-READ_GAP_HISTORY_SQL = f"SELECT DISTINCT * FROM ({_HISTORY_SQL})"
+READ_GAP_HISTORY_SQL = f"SELECT DISTINCT * FROM ({GAP_HISTORY_SQL})"
 
 
 def gap_reports_misfiled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def latest_gap_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATEST_GAP_START_SQL = f"""
-SELECT max(init_gap) AS latest_init_gap, count(*) AS n_records, count(DISTINCT file) AS n_files FROM ({_HISTORY_SQL})
+SELECT max(init_gap) AS latest_init_gap, count(*) AS n_records, count(DISTINCT file) AS n_files FROM ({GAP_HISTORY_SQL})
 """
 
 
