@@ -93,3 +93,17 @@ def test_stats_match_sql(spark, name, scale):
     fn, sql = STATS[name]
     folder = data_dir(scale)
     assert_same(fn(spark, folder), duck(sql, folder), rel=1e-6)
+
+RESUMING = {
+    "union_distinct_gaps": (hi.union_distinct_gaps, hi.UNION_DISTINCT_GAPS_SQL),
+    "admit_recent_files": (hi.admit_recent_files, hi.ADMIT_RECENT_FILES_SQL),
+    "files_missed_by_resume": (hi.files_missed_by_resume, hi.FILES_MISSED_BY_RESUME_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(RESUMING))
+def test_resuming_reports_match_sql(spark, name, scale):
+    fn, sql = RESUMING[name]
+    folder = data_dir(scale)
+    assert_same(fn(spark, folder), duck(sql, folder))

@@ -193,3 +193,30 @@ SELECT s."Time", s."Signal", s."Value" AS stored_value, f.rv AS recomputed_value
 FROM s JOIN f ON f.t = s."Time" AND f."Signal" = s."Signal"
 WHERE n_stored > 1 OR abs(s."Value" - f.rv) > 1e-6 * greatest(1, abs(f.rv))
 """
+
+
+_RESUME_POINT_SQL = f"""SELECT greatest(TIMESTAMP '2000-01-01 00:00:00',
+                                 coalesce(max(init_gap), TIMESTAMP '2000-01-01 00:00:00')) AS r
+                        FROM ({GAP_HISTORY_SQL})"""
+
+UNION_DISTINCT_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT file, date_trunc('second', "Time") AS t FROM signal_samples WHERE "Time" IS NOT NULL
+           AND file IN (SELECT file FROM signal_samples WHERE "Time" >= TIMESTAMP '2000-01-01 00:00:00')),
+st AS (SELECT file, lag(t) OVER (PARTITION BY file ORDER BY t) AS init_gap, t AS end_gap FROM s)
+SELECT DISTINCT * FROM (
+  SELECT file, init_gap, end_gap FROM st WHERE init_gap IS NOT NULL
+  UNION ALL SELECT file, init_gap, end_gap FROM (""" + GAP_HISTORY_SQL + "))"
+
+ADMIT_RECENT_FILES_SQL = f"""
+WITH rp AS ({_RESUME_POINT_SQL})
+SELECT file, min("Time") AS first_time, max("Time") AS last_time, count(*) AS n_rows
+FROM signal_samples GROUP BY file
+HAVING file IN (SELECT file FROM signal_samples, rp WHERE "Time" >= rp.r)
+"""
+
+FILES_MISSED_BY_RESUME_SQL = f"""
+WITH rp AS ({_RESUME_POINT_SQL}),
+l AS (SELECT file, max("Time") AS last_time FROM signal_samples GROUP BY file)
+SELECT file, last_time, file IN (SELECT file FROM gap_reports) AS in_reports
+FROM l, rp WHERE last_time IS NOT NULL AND last_time < rp.r
+"""
