@@ -53,3 +53,17 @@ def rename_single_part(spark: SparkSession, folder: str, name: str) -> None:
         fs.delete(target, False)
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not rename {parts[0]} to {target}")
+
+
+def delete_partition(spark: SparkSession, root: str, values: list[tuple[str, object]]) -> None:
+    """Remove one partition folder ``root/k1=v1/k2=v2`` of a table this library writes.
+
+    Used when an upsert leaves a partition without rows. Values are escaped the way
+    Spark names partition folders.
+    """
+    jvm = spark.sparkContext._jvm
+    escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    sub = "/".join(f"{escape(k)}={escape(str(v))}" for k, v in values)
+    fs, hpath = _fs(spark, f"{root.rstrip('/')}/{sub}")
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
