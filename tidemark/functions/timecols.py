@@ -1,10 +1,13 @@
 """Zone-independent time arithmetic on ``TIMESTAMP_NTZ`` columns.
 
-Recorder times carry no zone. Spark's ``date_trunc`` returns a zoned timestamp and
-``unix_micros`` only takes zoned ones, so both would make results depend on the
-session time zone. Everything here measures time as a whole number of seconds or
-microseconds since ``1970-01-01 00:00:00`` with ``timestampdiff``/``timestampadd``,
-which never consult the session zone and stay inside whole-stage codegen.
+Recorder times carry no zone. Spark's ``date_trunc`` returns a zoned timestamp,
+``unix_micros`` only takes zoned ones and ``timestampdiff`` on NTZ values goes
+through the session zone (a wall-clock time inside a daylight-saving gap moves by
+an hour). Everything here measures time as a whole number of seconds or
+microseconds since ``1970-01-01 00:00:00``, read off the value's own fields (days
+since the epoch, hour, minute, second), and turns numbers back into NTZ values by
+adding them to the NTZ epoch. Neither direction consults the session zone, and both
+stay inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -38,8 +41,10 @@ def ntz(value: dt.datetime) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of an NTZ timestamp (negative before 1970)."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    """Microseconds since the epoch of an NTZ timestamp (negative before 1970), from its fields."""
+    days = F.unix_date(ts.cast("date")).cast("long")
+    clock = F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60
+    return days * F.lit(86_400 * MICROS) + clock * F.lit(MICROS) + (F.extract(F.lit("SECOND"), ts) * MICROS).cast("long")
 
 
 def floor_seconds(ts: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import SIGNALS
 from tidemark.functions import paths
+from tidemark.functions import timecols as tc
 from tidemark.sources import tables
 
 REQUIRED_COLUMNS = ("Time", *SIGNALS)
@@ -125,7 +126,7 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = tables.source_files(spark, tables_dir).select("path", "modified_at")
     last = tables.samples(spark, tables_dir).groupBy("file").agg(F.max("Time").alias("last_time"))
     joined = last.join(listing, last["file"] == listing["path"]).where(F.col("last_time").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("last_time"), F.col("modified_at")) / F.lit(3.6e9)
+    delay = (tc.epoch_micros(F.col("modified_at")) - tc.epoch_micros(F.col("last_time"))) / F.lit(3.6e9)
     return joined.select("file", "last_time", "modified_at", delay.alias("delay_hours")).where(
         F.col("delay_hours") > LATE_AFTER_HOURS
     )
