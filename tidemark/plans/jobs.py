@@ -153,3 +153,37 @@ def replay_arrivals(
     state the previous run left in storage, as daily production runs would.
     """
     return [(day, run(visible_on(samples, listing, day))) for day in arrival_days(samples, listing)]
+
+
+def run_gap_detection(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    min_gap_seconds: float,
+    split_by: str = "day",
+    start: dt.datetime = GAP_START,
+    resume: bool = True,
+    skip_bad_files: bool = False,
+) -> RunSummary:
+    """Gap detection from a recorder tree to JSON reports: reads only the time column and each row's file."""
+    from tidemark.sources import tree
+
+    rows = tree.read_tree(spark, source, ["Time"], skip_bad_files=skip_bad_files)
+    return update_gap_reports(spark, rows, target, min_gap_seconds, split_by, start, resume)
+
+
+def run_downsampling(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    signals: Sequence[str],
+    start: dt.datetime = DOWNSAMPLE_START,
+    time_col: str = "Time",
+    resume: bool = True,
+    skip_bad_files: bool = False,
+) -> RunSummary:
+    """Downsampling from a recorder tree to the long table: reads only the time column and ``signals``."""
+    from tidemark.sources import tree
+
+    rows = tree.read_tree(spark, source, [time_col, *signals], skip_bad_files=skip_bad_files, time_col=time_col)
+    return update_long_table(spark, rows, target, signals, start, time_col, resume)
