@@ -42,7 +42,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename_single_part(spark: SparkSession, folder: str, name: str) -> None:
-    """Give the one data file Spark wrote into ``folder`` a fixed ``name``, replacing an older file of that name."""
+    """Give the one data file Spark just wrote into ``folder`` a fixed ``name``.
+
+    The folder was replaced as a whole by the write, so no older file of that name remains.
+    """
     fs, hfolder = _fs(spark, folder)
     jvm = spark.sparkContext._jvm
     parts = [s.getPath() for s in fs.listStatus(hfolder) if s.isFile() and s.getPath().getName().startswith("part-")]
@@ -50,20 +53,7 @@ def rename_single_part(spark: SparkSession, folder: str, name: str) -> None:
         raise RuntimeError(f"expected one data file in {folder}, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(hfolder, name)
     if fs.exists(target):
-        fs.delete(target, False)
+        raise RuntimeError(f"{target} already exists")
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not rename {parts[0]} to {target}")
 
-
-def delete_partition(spark: SparkSession, root: str, values: list[tuple[str, object]]) -> None:
-    """Remove one partition folder ``root/k1=v1/k2=v2`` of a table this library writes.
-
-    Used when an upsert leaves a partition without rows. Values are escaped the way
-    Spark names partition folders.
-    """
-    jvm = spark.sparkContext._jvm
-    escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    sub = "/".join(f"{escape(k)}={escape(str(v))}" for k, v in values)
-    fs, hpath = _fs(spark, f"{root.rstrip('/')}/{sub}")
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
