@@ -28,6 +28,7 @@ CASES = {
     "detect_gaps_across_files": (gd.detect_gaps_across_files, gd.DETECT_GAPS_ACROSS_FILES_SQL),
     "file_coverage": (gd.file_coverage, gd.FILE_COVERAGE_SQL),
     "unit_daily_coverage": (gd.unit_daily_coverage, gd.UNIT_DAILY_COVERAGE_SQL),
+    "gap_summary_per_folder": (gd.gap_summary_per_folder, gd.GAP_SUMMARY_PER_FOLDER_SQL),
 }
 
 

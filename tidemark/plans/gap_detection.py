@@ -344,3 +344,35 @@ def approx_distinct_seconds_per_file(spark: SparkSession, tables_dir: str) -> Da
     return rows.groupBy("file").agg(
         F.approx_count_distinct(tc.floor_seconds(F.col("Time")), 0.01).cast("double").alias("approx_seconds")
     )
+
+
+def gap_summary_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorder folder: gaps of its pooled seconds (within and between its files), their total and
+    longest length, and the folder's observed extent and distinct seconds."""
+    buckets, found = _summary_gaps(spark, tables_dir, keys=("folder",))
+    per = found.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("n_gaps"), F.sum("length").alias("gap_seconds"), F.max("length").alias("longest")
+    )
+    extent = gp.series_extent(buckets, ["folder"])
+    return extent.join(per, "folder", "left").select(
+        "folder",
+        F.coalesce("n_gaps", F.lit(0)).cast("long").alias("n_gaps"),
+        F.coalesce("gap_seconds", F.lit(0)).cast("long").alias("gap_seconds"),
+        F.coalesce("longest", F.lit(0)).cast("long").alias("longest_gap_seconds"),
+        tc.from_seconds(F.col("first")).alias("first_time"),
+        tc.from_seconds(F.col("last")).alias("last_time"),
+        F.col("n_seconds").cast("long").alias("n_seconds"),
+    )
+
+
+GAP_SUMMARY_PER_FOLDER_SQL = f"""
+WITH s AS (SELECT DISTINCT {_FOLDER_SQL} AS folder, date_trunc('second', "Time") AS t
+           FROM signal_samples WHERE "Time" IS NOT NULL),
+st AS (SELECT folder, epoch(t) - epoch(lag(t) OVER (PARTITION BY folder ORDER BY t)) AS step FROM s),
+g AS (SELECT folder, count(*) AS n, CAST(sum(step) AS BIGINT) AS tot, CAST(max(step) AS BIGINT) AS mx
+      FROM st WHERE step > 1 GROUP BY folder),
+e AS (SELECT folder, min(t) AS first_time, max(t) AS last_time, count(*) AS n_seconds FROM s GROUP BY folder)
+SELECT e.folder, coalesce(n, 0) AS n_gaps, coalesce(tot, 0) AS gap_seconds, coalesce(mx, 0) AS longest_gap_seconds,
+       first_time, last_time, n_seconds
+FROM e LEFT JOIN g ON g.folder = e.folder
+"""
