@@ -106,3 +106,13 @@ def test_downsample_settings_runs_and_writes(spark, scratch_dir):
     assert {r[0] for r in four.select("Signal").distinct().collect()} <= {"var1", "var3"}
     stored = long_table.read_long(spark, os.path.join(scratch_dir, "Out_Data_dups"))
     assert stored.exceptAll(four.drop("setting_id")).count() == 0
+
+
+def test_rejected_settings_are_reported_before_runs(spark, caplog):
+    import logging
+
+    with caplog.at_level(logging.WARNING, logger="tidemark.plans.settings"):
+        st.detect_gaps_from_settings(spark, data_dir("sf0.001"))
+    reported = {int(m.split()[1]) for m in caplog.messages if "rejected" in m}
+    invalid = {r["setting_id"] for r in st.validate_gap_settings(spark, data_dir("sf0.001")).where("NOT valid").collect()}
+    assert reported == invalid and invalid

@@ -142,3 +142,28 @@ def test_downsample_job_reruns(spark, scratch_dir):
     jobs.update_long_table(spark, _f2(spark), other, ["a"])
     jobs.update_long_table(spark, _f2(spark), other, ["a", "b"])
     assert len(_long(spark, other)) == 5
+
+
+def test_quarantine_split_round_trips(spark, scratch_dir):
+    from tests.conftest import data_dir
+    from tidemark.plans import quality
+
+    samples = spark.read.parquet(os.path.join(data_dir("odd"), "signal_samples.parquet"))
+    clean, held = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+    quality.split_quarantine(samples, clean, held)
+    back = spark.read.parquet(clean).unionByName(spark.read.parquet(held).drop("reason"))
+    assert back.exceptAll(samples).count() == 0 and samples.exceptAll(back).count() == 0
+    assert spark.read.parquet(held).where("reason IS NULL").count() == 0
+
+
+def test_unreadable_history_fails_and_empty_history_is_none(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "Out_Data")
+    os.makedirs(target)
+    assert long_table.read_long(spark, target) is None
+    part = os.path.join(target, "Date=20221001", "Signal=a")
+    os.makedirs(part)
+    # A made-up corrupted history file.
+    with open(os.path.join(part, "part-0.parquet"), "w") as fh:
+        fh.write("not parquet")
+    with pytest.raises(Exception):
+        jobs.update_long_table(spark, _f2(spark), target, ["a", "b"])

@@ -8,6 +8,7 @@ once and staged, and each setting only filters them.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ THRESHOLD_UNITS = {
 SPLITS = ("day", "hour")
 TIME_COLUMN = "Time"
 
+log = logging.getLogger(__name__)
+
 _THRESHOLD = r"^([0-9]+(?:\.[0-9]+)?|\.[0-9]+)\s*([A-Za-z]+)$"
 
 
@@ -111,6 +114,7 @@ def run_gap_settings(
     ``setting_id`` order.
     """
     checked = check_gap_settings(settings).join(settings.select("setting_id", "output_data"), "setting_id")
+    _report_rejected(checked)
     valid = checked.where("valid").orderBy("setting_id").collect()
     if not valid:
         return _empty_gaps(spark)
@@ -162,6 +166,7 @@ def run_downsample_settings(
     checked = check_downsample_settings(settings).join(
         settings.select("setting_id", "output_data_path"), "setting_id"
     )
+    _report_rejected(checked)
     valid = checked.where("valid").orderBy("setting_id").collect()
     if not valid:
         return spark.createDataFrame(
@@ -190,5 +195,11 @@ def downsample_from_settings(spark: SparkSession, tables_dir: str, output_root:
 
 
 def rejected(checked: DataFrame) -> list[tuple[int, str]]:
-    """``(setting_id, reason)`` of the settings a validation rejected, for the caller to report."""
-    return [(r["setting_id"], r["reason"]) for r in checked.where(~F.col("valid")).select("setting_id", "reason").collect()]
+    """``(setting_id, reason)`` of the settings a validation rejected."""
+    rows = checked.where(~F.col("valid")).select("setting_id", "reason").orderBy("setting_id").collect()
+    return [(r["setting_id"], r["reason"]) for r in rows]
+
+
+def _report_rejected(checked: DataFrame) -> None:
+    for setting_id, reason in rejected(checked):
+        log.warning("setting %s rejected: %s check failed", setting_id, reason)
