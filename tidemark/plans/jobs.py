@@ -29,7 +29,7 @@ DOWNSAMPLE_START = dt.datetime(2022, 10, 1)
 
 @dataclass
 class RunSummary:
-    """What a job run did: its resume point(s), rows written and partitions replaced."""
+    """What a job run did: its resume point(s), new rows computed and the partitions they touched."""
 
     resume_from: object = None
     rows_written: int = 0
@@ -72,6 +72,7 @@ def update_gap_reports(
     if n_new == 0:
         return RunSummary(resume_from=point)
     touched = found.select(*bucket_cols).distinct()
+    parts = sorted(tuple(r) for r in touched.collect())
     if history is None:
         merged = found
     else:
@@ -88,10 +89,10 @@ def update_gap_reports(
         landing = fresh.select(*bucket_cols).distinct().join(touched, bucket_cols, "left_anti")
         kept = history.join(landing, bucket_cols, "left_semi")
         merged = fresh.unionByName(kept.select(*keys, "init_gap", "end_gap", *bucket_cols)).distinct()
-    merged = stage(merged)
+    # The write reads the stored records of the buckets it replaces; dynamic overwrite only swaps
+    # them at job commit, after every task has read its input, so no staging copy is needed.
     reports.write_reports(merged, target, split_by)
-    parts = [tuple(r) for r in merged.select(*bucket_cols).distinct().collect()]
-    return RunSummary(resume_from=point, rows_written=merged.count(), partitions=sorted(parts))
+    return RunSummary(resume_from=point, rows_written=n_new, partitions=parts)
 
 
 def update_long_table(
