@@ -50,9 +50,12 @@ def epoch_micros(ts: Column) -> Column:
 def floor_seconds(ts: Column) -> Column:
     """Floor an NTZ timestamp to the whole second, as a ``long`` epoch second.
 
-    ``floor`` rather than truncation toward zero, so times before 1970 go down too.
+    Summing the whole-second fields floors by construction (also before 1970) and
+    avoids the decimal fraction that microseconds need, which makes it the cheaper
+    form on hot paths.
     """
-    return F.floor(epoch_micros(ts) / F.lit(MICROS)).cast("long")
+    days = F.unix_date(ts.cast("date")).cast("long")
+    return days * F.lit(86_400) + F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60 + F.second(ts).cast("long")
 
 
 def from_seconds(sec: Column) -> Column:
