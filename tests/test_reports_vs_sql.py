@@ -99,6 +99,7 @@ RESUMING = {
     "union_distinct_gaps": (hi.union_distinct_gaps, hi.UNION_DISTINCT_GAPS_SQL),
     "admit_recent_files": (hi.admit_recent_files, hi.ADMIT_RECENT_FILES_SQL),
     "files_missed_by_resume": (hi.files_missed_by_resume, hi.FILES_MISSED_BY_RESUME_SQL),
+    "count_recent_rows": (hi.count_recent_rows, hi.COUNT_RECENT_ROWS_SQL),
 }
 
 

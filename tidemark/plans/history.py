@@ -220,3 +220,24 @@ l AS (SELECT file, max("Time") AS last_time FROM signal_samples GROUP BY file)
 SELECT file, last_time, file IN (SELECT file FROM gap_reports) AS in_reports
 FROM l, rp WHERE last_time IS NOT NULL AND last_time < rp.r
 """
+
+
+COUNT_START = dt.datetime(2022, 10, 1)
+"""Start time of the recent-row count, 2022-10-01 00:00:00."""
+
+
+def count_recent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: all rows, rows at or after the start (compared before flooring) and whether a run must read it."""
+    samples = tables.samples(spark, tables_dir).select("file", "Time")
+    per_file = samples.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("Time") >= tc.ntz(COUNT_START)).alias("n_recent"),
+    )
+    return per_file.withColumn("admitted", F.col("n_recent") > 0)
+
+
+COUNT_RECENT_ROWS_SQL = """
+SELECT file, count(*) AS n_rows, count(*) FILTER (WHERE "Time" >= TIMESTAMP '2022-10-01 00:00:00') AS n_recent,
+       count(*) FILTER (WHERE "Time" >= TIMESTAMP '2022-10-01 00:00:00') > 0 AS admitted
+FROM signal_samples GROUP BY file
+"""
