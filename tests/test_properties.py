@@ -65,11 +65,19 @@ def test_loading_in_time_order_equals_one_full_run(spark, rows, cut):
     jobs.update_long_table(spark, early, stepwise, ["var0"], start=BASE)
     jobs.update_long_table(spark, df, stepwise, ["var0"], start=BASE)
     jobs.update_long_table(spark, df, full, ["var0"], start=BASE)
-    read = lambda p: sorted(tuple(r) for r in long_table.read_long(spark, p).collect()) if long_table.read_long(spark, p) else []
-    assert read(stepwise) == read(full)
+    assert _long_rows(spark, stepwise) == _long_rows(spark, full)
     gaps_a, gaps_b = os.path.join(scratch, "gaps_a"), os.path.join(scratch, "gaps_b")
     jobs.update_gap_reports(spark, df, gaps_a, 1)
     jobs.update_gap_reports(spark, df, gaps_b, 1)
     jobs.update_gap_reports(spark, df, gaps_b, 1)
-    stored = lambda p: sorted(tuple(r) for r in (reports.read_reports(spark, p).collect() if reports.read_reports(spark, p) else []))
-    assert stored(gaps_a) == stored(gaps_b)
+    assert _report_rows(spark, gaps_a) == _report_rows(spark, gaps_b)
+
+
+def _long_rows(spark, path):
+    table = long_table.read_long(spark, path)
+    return [] if table is None else sorted(tuple(r) for r in table.collect())
+
+
+def _report_rows(spark, path):
+    table = reports.read_reports(spark, path)
+    return [] if table is None else sorted(tuple(r) for r in table.collect())

@@ -8,6 +8,11 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 from tidemark.plans import downsampling as dsp
 from tidemark.plans import gap_detection as gd
+from tidemark.plans import history as hi
+from tidemark.plans import inventory as inv
+from tidemark.plans import overlaps as ov
+from tidemark.plans import quality as qu
+from tidemark.plans import signal_stats as ss
 
 CASES = {
     "downsample_signals": (dsp.downsample_signals, dsp.DOWNSAMPLE_SIGNALS_SQL),
@@ -39,10 +44,6 @@ def test_report_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     assert_same(fn(spark, folder), duck(sql, folder))
 
-from tidemark.plans import history as hi  # noqa: E402
-from tidemark.plans import inventory as inv  # noqa: E402
-from tidemark.plans import overlaps as ov  # noqa: E402
-from tidemark.plans import quality as qu  # noqa: E402
 
 MORE = {
     "duplicate_timestamps": (qu.duplicate_timestamps, qu.DUPLICATE_TIMESTAMPS_SQL),
@@ -74,7 +75,6 @@ def test_more_reports_match_sql(spark, name, scale):
     folder = data_dir(scale)
     assert_same(fn(spark, folder), duck(sql, folder))
 
-from tidemark.plans import signal_stats as ss  # noqa: E402
 
 STATS = {
     "signal_daily_stats": (ss.signal_daily_stats, ss.SIGNAL_DAILY_STATS_SQL),
