@@ -116,3 +116,56 @@ def test_rejected_settings_are_reported_before_runs(spark, caplog):
     reported = {int(m.split()[1]) for m in caplog.messages if "rejected" in m}
     invalid = {r["setting_id"] for r in st.validate_gap_settings(spark, data_dir("sf0.001")).where("NOT valid").collect()}
     assert reported == invalid and invalid
+
+
+def _gap_sql(threshold: float, start: dt.datetime, split: str) -> str:
+    hour = "strftime(init_gap, '%H')" if split == "hour" else "NULL"
+    return f"""
+WITH adm AS (SELECT DISTINCT file FROM signal_samples WHERE "Time" >= TIMESTAMP '{start:%Y-%m-%d %H:%M:%S}'),
+s AS (SELECT DISTINCT file, date_trunc('second', "Time") AS t FROM signal_samples
+      WHERE "Time" IS NOT NULL AND file IN (SELECT file FROM adm)),
+st AS (SELECT file, lag(t) OVER (PARTITION BY file ORDER BY t) AS init_gap, t AS end_gap FROM s)
+SELECT file, init_gap, end_gap, strftime(init_gap, '%Y%m%d') AS date, {hour} AS hour FROM st
+WHERE init_gap IS NOT NULL AND epoch(end_gap) - epoch(init_gap) > {threshold}
+"""
+
+
+def _means_sql(signals: list[str], start: dt.datetime) -> str:
+    cols = ", ".join(signals)
+    return f"""
+WITH r AS (SELECT date_trunc('second', "Time") AS t, {cols} FROM signal_samples
+           WHERE "Time" IS NOT NULL AND "Time" >= TIMESTAMP '{start:%Y-%m-%d %H:%M:%S}'),
+u AS (UNPIVOT r ON {cols} INTO NAME "Signal" VALUE v),
+m AS (SELECT t, "Signal", avg(v) FILTER (WHERE NOT isnan(v)) AS "Value" FROM u GROUP BY t, "Signal")
+SELECT t AS "Time", "Value", strftime(t, '%Y%m%d') AS "Date", "Signal" FROM m
+WHERE "Value" IS NOT NULL AND NOT isnan("Value")
+"""
+
+
+def test_gap_settings_runs_match_sql_per_setting(spark):
+    from tests.compare import assert_same, duck
+
+    folder = data_dir("sf0.01")
+    out = st.detect_gaps_from_settings(spark, folder)
+    for r in _rows("gap_settings", "sf0.01"):
+        thr, split, start = _threshold(r["minimal_time_gap"]), r["split_data_stored_by"], _day(r["start_date"])
+        if thr is None or split not in ("day", "hour") or start is None:
+            assert out.where(f"setting_id = {r['setting_id']}").count() == 0
+            continue
+        got = out.where(f"setting_id = {r['setting_id']}").drop("setting_id")
+        assert_same(got, duck(_gap_sql(thr, start, split), folder))
+
+
+def test_downsample_settings_runs_match_sql_per_setting(spark):
+    from tests.compare import assert_same, duck
+
+    folder = data_dir("sf0.01")
+    out = st.downsample_from_settings(spark, folder)
+    for r in _rows("downsample_settings", "sf0.01"):
+        start, listed = _day(r["start_reading_date"]), r["signals_to_include"]
+        ok = start is not None and r["time_column"] == "Time" and bool(listed) and all(s in SIGNALS for s in listed)
+        got = out.where(f"setting_id = {r['setting_id']}").drop("setting_id")
+        if not ok:
+            assert got.count() == 0
+            continue
+        assert_same(got, duck(_means_sql(list(dict.fromkeys(listed)), start), folder))
