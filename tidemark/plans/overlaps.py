@@ -19,9 +19,8 @@ from tidemark.operators import gaps as gp
 from tidemark.sources import tables
 
 
-def file_extents(samples: DataFrame) -> DataFrame:
-    """``folder, file, first, last`` in epoch seconds, for every file with a non-null time."""
-    buckets = gp.second_buckets(samples.select("file", "Time"), ["file"])
+def file_extents(buckets: DataFrame) -> DataFrame:
+    """``folder, file, first, last`` in epoch seconds, from the files' second buckets."""
     return gp.series_extent(buckets, ["file"]).select(
         paths.folder_of(F.col("file")).alias("folder"), "file", "first", "last"
     )
@@ -48,37 +47,43 @@ def overlapping_pairs(extents: DataFrame) -> DataFrame:
     b = ranked.select("folder", F.col("rank").alias("rank_b"), F.col("file").alias("fb"),
                       F.col("first").alias("first_b"), F.col("last").alias("last_b"))
     pairs = partners.join(a, ["folder", "rank_a"]).join(b, ["folder", "rank_b"])
+    swap = F.col("fa") > F.col("fb")
     return pairs.select(
         "folder",
         F.least("fa", "fb").alias("file_a"),
         F.greatest("fa", "fb").alias("file_b"),
         (F.least("last_a", "last_b") - F.greatest("first_a", "first_b") + 1).alias("overlap_seconds"),
+        F.when(swap, F.col("first_b")).otherwise(F.col("first_a")).alias("first_a"),
+        F.when(swap, F.col("last_b")).otherwise(F.col("last_a")).alias("last_a"),
+        F.when(swap, F.col("first_a")).otherwise(F.col("first_b")).alias("first_b"),
+        F.when(swap, F.col("last_a")).otherwise(F.col("last_b")).alias("last_b"),
     )
 
 
-def shared_seconds(samples: DataFrame) -> DataFrame:
-    """Distinct seconds observed in both files of a pair of the same folder, for pairs sharing any.
+def shared_seconds(pairs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Distinct seconds observed in both files of each overlapping pair.
 
-    Only seconds observed by two or more files of a folder produce pairs.
+    Each pair meets the first file's hour buckets inside the overlap range (an
+    equi-join on the file, then a range filter), then the second file's bucket of
+    the same hour, and counts the seconds of the two sorted arrays that coincide.
+    The work follows the pairs found and their overlapping hours.
     """
-    rows = samples.where(F.col("Time").isNotNull()).select(
-        paths.folder_of(F.col("file")).alias("folder"), "file", tc.floor_seconds(F.col("Time")).alias("sec")
-    )
-    per_second = rows.groupBy("folder", "sec").agg(F.array_sort(F.collect_set("file")).alias("files"))
-    multi = per_second.where(F.size("files") > 1)
-    idx = F.sequence(F.lit(0), F.size("files") - 2)
-    pairs = multi.select("folder", "files", F.explode(idx).alias("i")).select(
-        "folder", F.col("files")[F.col("i")].alias("file_a"),
-        F.explode(F.slice("files", F.col("i") + 2, F.size("files"))).alias("file_b"),
-    )
-    return pairs.groupBy("folder", "file_a", "file_b").agg(F.count(F.lit(1)).alias("shared_seconds"))
+    lo = tc.bucket_of(F.greatest("first_a", "first_b"), gp.BUCKET_SECONDS)
+    hi = tc.bucket_of(F.least("last_a", "last_b"), gp.BUCKET_SECONDS)
+    ranged = pairs.select("folder", "file_a", "file_b", lo.alias("lo"), hi.alias("hi"))
+    a = buckets.select(F.col("file").alias("file_a"), "bucket", F.col("secs").alias("secs_a"))
+    b = buckets.select(F.col("file").alias("file_b"), "bucket", F.col("secs").alias("secs_b"))
+    hours = ranged.join(a, "file_a").where(F.col("bucket").between(F.col("lo"), F.col("hi")))
+    both = hours.join(b, ["file_b", "bucket"])
+    common = F.size(F.array_intersect("secs_a", "secs_b"))
+    return both.groupBy("folder", "file_a", "file_b").agg(F.sum(common).cast("long").alias("shared_seconds"))
 
 
 def overlapping_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of files of one folder with overlapping extents, the overlap length and the seconds both observed."""
-    samples = tables.samples(spark, tables_dir).select("file", "Time")
-    pairs = overlapping_pairs(file_extents(samples))
-    shared = shared_seconds(samples)
+    buckets = gp.second_buckets(tables.samples(spark, tables_dir).select("file", "Time"), ["file"])
+    pairs = overlapping_pairs(file_extents(buckets))
+    shared = shared_seconds(pairs, buckets)
     return pairs.join(shared, ["folder", "file_a", "file_b"], "left").select(
         "folder", "file_a", "file_b", "overlap_seconds",
         F.coalesce("shared_seconds", F.lit(0)).cast("long").alias("shared_seconds"),
@@ -109,7 +114,7 @@ def overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     Sorted by start, a file opens a new group exactly when it starts after every
     earlier file of the folder has ended, so groups come from a running maximum.
     """
-    extents = file_extents(tables.samples(spark, tables_dir))
+    extents = file_extents(gp.second_buckets(tables.samples(spark, tables_dir).select("file", "Time"), ["file"]))
     ordered = Window.partitionBy("folder").orderBy("first", "file")
     prev_end = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opened = extents.withColumn("new", F.when(prev_end.isNull() | (F.col("first") > prev_end), 1).otherwise(0))
