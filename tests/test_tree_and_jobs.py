@@ -167,3 +167,23 @@ def test_unreadable_history_fails_and_empty_history_is_none(spark, scratch_dir):
         fh.write("not parquet")
     with pytest.raises(Exception):
         jobs.update_long_table(spark, _f2(spark), target, ["a", "b"])
+
+
+def test_downsampling_from_a_tree_with_mixed_time_units(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "DATA")
+    times = [t("00:00:00.100"), t("00:00:00.900"), t("00:00:01.500"), t("23:59:59.999")]
+    _write(scratch_dir, "DATA/date=20221001/u/us.parquet", times, "us", {"var0": [1.0, 3.0, 5.0, 7.0]})
+    _write(scratch_dir, "DATA/date=20221001/u/ns.parquet", times, "ns", {"var0": [2.0, float("nan"), None, 9.0]})
+    _write(scratch_dir, "DATA/date=20221001/v/ms.parquet", [t("00:00:00.250")], "ms", {"var1": [4.0]})
+    target = os.path.join(scratch_dir, "Out_Data")
+    summary = jobs.run_downsampling(spark, root, target, ["var0", "var1"])
+    got = {(r["Time"], r["Signal"]): r["Value"] for r in long_table.read_long(spark, target).collect()}
+    assert got == {
+        (t("00:00:00"), "var0"): 2.0,
+        (t("00:00:01"), "var0"): 5.0,
+        (t("23:59:59"), "var0"): 8.0,
+        (t("00:00:00"), "var1"): 4.0,
+    }
+    assert summary.rows_written == 4
+    gaps = jobs.run_gap_detection(spark, root, os.path.join(scratch_dir, "GAPS"), min_gap_seconds=1)
+    assert gaps.rows_written == 2
