@@ -57,7 +57,7 @@ def test_inspect_and_read_tree(spark, scratch_dir):
     }
     with pytest.raises(ValueError):
         tree.read_tree(spark, root)
-    rows = tree.read_tree(spark, root, ["Time", "var0"], skip_bad_files=True)
+    rows = tree.read_tree(spark, root, ["Time", "var0"], skip_bad_files=True, require_columns=False)
     got = sorted((r["file"], r["Time"]) for r in rows.collect())
     assert len(got) == 12
     # Nanosecond times are floored to microseconds.
@@ -187,3 +187,9 @@ def test_downsampling_from_a_tree_with_mixed_time_units(spark, scratch_dir):
     assert summary.rows_written == 4
     gaps = jobs.run_gap_detection(spark, root, os.path.join(scratch_dir, "GAPS"), min_gap_seconds=1)
     assert gaps.rows_written == 2
+
+
+def test_misspelt_signal_fails_the_tree_job(spark, scratch_dir):
+    root = _tree(scratch_dir)
+    with pytest.raises(ValueError):
+        jobs.run_downsampling(spark, root, os.path.join(scratch_dir, "Out"), ["var0", "Var1"], skip_bad_files=True)
