@@ -20,12 +20,13 @@ def read_long(spark: SparkSession, root: str) -> DataFrame | None:
 def write_long(rows: DataFrame, root: str) -> None:
     """Write long rows, replacing exactly the ``(Date, Signal)`` partitions present in ``rows``.
 
-    Rows are hash-partitioned on the partition columns first, so each partition
-    folder (at most 86,400 rows) is written by one task as one file.
+    Rows are clustered by partition folder with a rebalance hint: a folder holds at
+    most 86,400 rows, so it is normally one file, and adaptive execution merges small
+    folders into shared tasks and splits any oversized one.
     """
     (
         rows.select("Time", "Value", "Date", "Signal")
-        .repartition("Date", "Signal")
+        .hint("rebalance", "Date", "Signal")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Date", "Signal")

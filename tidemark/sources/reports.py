@@ -67,12 +67,14 @@ def write_reports(gaps: DataFrame, root: str, split_by: str = "day") -> None:
     """Write gap records as JSON Lines, replacing exactly the day (or hour) folders present in ``gaps``.
 
     Dynamic partition overwrite leaves every other folder untouched. ``gaps`` must
-    hold the whole content of each folder it touches.
+    hold the whole content of each folder it touches. The rebalance hint clusters
+    rows by folder but lets adaptive execution split a very large day over several
+    tasks and files instead of writing it from one task.
     """
     keys = partition_columns(split_by)
     (
         _records(gaps, split_by)
-        .repartition(*keys)
+        .hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
