@@ -193,3 +193,17 @@ def test_misspelt_signal_fails_the_tree_job(spark, scratch_dir):
     root = _tree(scratch_dir)
     with pytest.raises(ValueError):
         jobs.run_downsampling(spark, root, os.path.join(scratch_dir, "Out"), ["var0", "Var1"], skip_bad_files=True)
+
+
+def test_json_array_files_round_trip_many_days(spark, scratch_dir):
+    from tests.conftest import data_dir
+    from tidemark.plans import gap_detection
+
+    found = gap_detection.detect_gaps(spark, data_dir("sf0.01"))
+    target = os.path.join(scratch_dir, "ARRAYS")
+    reports.write_json_arrays(spark, found, target)
+    expected = {r["date"]: json.loads(r["report"]) for r in reports.as_json_arrays(found).collect()}
+    assert sorted(p for p in os.listdir(target) if p.startswith("date=")) == sorted(f"date={d}" for d in expected)
+    for day, objects in expected.items():
+        with open(os.path.join(target, f"date={day}", f"{day}_000000.json"), encoding="utf-8") as fh:
+            assert json.load(fh) == objects

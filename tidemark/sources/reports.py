@@ -105,19 +105,40 @@ def as_json_arrays(gaps: DataFrame) -> DataFrame:
 
 
 def write_json_arrays(spark: SparkSession, gaps: DataFrame, root: str) -> None:
-    """Write the array layout: ``date=<d>/<d>_000000.json``, one JSON array per day folder touched."""
-    arrays = as_json_arrays(gaps).cache()
-    try:
-        days = [r["date"] for r in arrays.select("date").collect()]
-        (
-            arrays.select("report", "date")
-            .repartition("date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .text(root)
-        )
-    finally:
-        arrays.unpersist()
+    """Write the array layout: ``date=<d>/<d>_000000.json``, one JSON array per day folder touched.
+
+    A day's records are streamed into its file in order rather than built as one
+    value: the file is written as text lines, an opening ``[``, one object per gap
+    (ordered by gap start, then file, each after a comma except the first) and a
+    closing ``]``. Lines are clustered by day and sorted within each task, which
+    spills to disk when a day is large.
+    """
+    records = gaps.select(
+        "date", "init_gap", "file",
+        F.to_json(F.struct("file", tc.render(F.col("init_gap")).alias("init_gap"),
+                           tc.render(F.col("end_gap")).alias("end_gap"))).alias("obj"),
+    )
+    firsts = records.groupBy("date").agg(F.min(F.struct("init_gap", "file")).alias("first"))
+    body = records.join(firsts, "date").select(
+        "date", F.lit(1).alias("part"), "init_gap", "file",
+        F.when(F.struct("init_gap", "file") == F.col("first"), F.col("obj"))
+        .otherwise(F.concat(F.lit(","), F.col("obj"))).alias("value"),
+    )
+    edges = firsts.select("date").select(
+        "date", F.explode(F.array(
+            F.struct(F.lit(0).alias("part"), F.lit("[").alias("value")),
+            F.struct(F.lit(2).alias("part"), F.lit("]").alias("value")),
+        )).alias("e"),
+    ).select("date", "e.part", F.lit(None).cast("timestamp_ntz").alias("init_gap"),
+             F.lit(None).cast("string").alias("file"), "e.value")
+    lines = body.unionByName(edges).repartition("date").sortWithinPartitions("date", "part", "init_gap", "file")
+    days = [r["date"] for r in firsts.select("date").collect()]
+    (
+        lines.select("value", "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .text(root)
+    )
     for day in days:
         fs.rename_single_part(spark, f"{root.rstrip('/')}/date={day}", f"{day}_000000.json")
