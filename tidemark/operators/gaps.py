@@ -32,11 +32,15 @@ def second_buckets(samples: DataFrame, keys: Sequence[str], time_col: str = "Tim
     Rows with a null time give nothing.
     """
     sec = tc.floor_seconds(F.col(time_col))
+    return buckets_of_seconds(samples.where(F.col(time_col).isNotNull()).select(*keys, sec.alias("sec")), keys)
+
+
+def buckets_of_seconds(rows: DataFrame, keys: Sequence[str], sec_col: str = "sec") -> DataFrame:
+    """Distinct epoch seconds of each series as sorted arrays per hour bucket: ``*keys, bucket, secs``."""
     return (
-        samples.where(F.col(time_col).isNotNull())
-        .select(*keys, sec.alias("sec"))
-        .groupBy(*keys, tc.bucket_of(F.col("sec"), BUCKET_SECONDS).alias("bucket"))
-        .agg(F.array_sort(F.collect_set("sec")).alias("secs"))
+        rows.where(F.col(sec_col).isNotNull())
+        .groupBy(*keys, tc.bucket_of(F.col(sec_col), BUCKET_SECONDS).alias("bucket"))
+        .agg(F.array_sort(F.collect_set(sec_col)).alias("secs"))
     )
 
 
