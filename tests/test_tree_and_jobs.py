@@ -207,3 +207,15 @@ def test_json_array_files_round_trip_many_days(spark, scratch_dir):
     for day, objects in expected.items():
         with open(os.path.join(target, f"date={day}", f"{day}_000000.json"), encoding="utf-8") as fh:
             assert json.load(fh) == objects
+
+
+def test_tree_inspection_agrees_with_the_listing_report(spark, scratch_dir):
+    from tidemark.plans import inventory
+
+    root = _tree(scratch_dir)
+    inspected = tree.inspect_tree(spark, root)
+    listing = inspected.select(F.col("file").alias("path"), "size_bytes", "modified_at", "columns", "time_type")
+    rows = tree.read_tree(spark, root, skip_bad_files=True)
+    report = {r["path"]: (r["status"], r["n_rows"]) for r in inventory.file_status(listing, rows).collect()}
+    own = {r["file"]: (r["status"], r["n_rows"] or 0) for r in inspected.collect()}
+    assert report == own
