@@ -8,48 +8,71 @@ over the sum of the greater ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import Staging
+from tidemark.llm.words import mix, slices, word_hashes
 
 SAMPLES = 32
 PART_ROWS = 1000
 MOST_PARTS = 100_000
-_SPACE = r"[\x20\x09-\x0D]+"
-#: The value of a sample is kept as a fixed-point number above the 16 bits that name the pick.
-_LOWEST, _STEPS = 80, 1 << 34
+_SLICE_BYTES = 2 << 20
 _NO_WORD = 0xFFFF
 
 
-def _pick(sample: int) -> Column:
-    """A number that is least for the word that the sample picks; its low 16 bits name word and level."""
-
-    def uniform(bits: Column, at: int, n: int) -> Column:
-        return (F.shiftrightunsigned(bits, at).bitwiseAND((1 << n) - 1) + 0.5) / float(1 << n)
-
-    one, two = F.xxhash64("word", F.lit(2 * sample)), F.xxhash64("word", F.lit(2 * sample + 1))
-    gamma = -F.log(uniform(one, 0, 21) * uniform(one, 21, 21))
-    other = -F.log(uniform(two, 0, 32) * uniform(two, 32, 32))
-    shift = uniform(one, 42, 22)
-    level = F.floor(F.log("n") / gamma + shift)
-    value = F.log(other) - gamma * (level - shift + 1)
-    name = F.pmod(F.xxhash64("word", level), F.lit(_NO_WORD))
-    return F.shiftleft(((value + _LOWEST) * _STEPS).cast("long"), 16).bitwiseOR(name)
-
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded."""
+    return ((bits >> np.uint64(12)) + 0.5) / float(1 << 52)
+
+
+def sample_texts(texts: pa.Array, samples: int) -> np.ndarray:
+    """The picks of every text, one column per sample: 16 bits that name a word and its level."""
+    words, n_words = word_hashes(texts)
+    picks = np.full((len(texts), samples), _NO_WORD, np.int32)
+    if not len(words):
+        return picks
+    distinct, which = np.unique(words, return_inverse=True)
+    rows = np.repeat(np.arange(len(texts)), n_words)
+    pairs, counts = np.unique(rows * len(distinct) + which, return_counts=True)
+    rows, which = pairs // len(distinct), pairs % len(distinct)
+    heads = np.append(0, np.flatnonzero(np.diff(rows)) + 1)
+    lengths, weight = np.diff(np.append(heads, len(rows))), np.log(counts)
+    for sample in range(samples):
+        one, two, three, four, five = (_uniform(mix(distinct + np.uint64(5 * sample + i + 1))) for i in range(5))
+        gamma, chance = -np.log(one * two), np.log(-np.log(three * four))
+        gamma, chance, shift = gamma[which], chance[which], five[which]
+        level = np.floor(weight / gamma + shift)
+        value = chance - gamma * (level - shift + 1)
+        least = np.flatnonzero(value == np.repeat(np.minimum.reduceat(value, heads), lengths))[::-1]
+        names = mix(distinct[which[least]] ^ (level[least].astype(np.int64).view(np.uint64) << np.uint64(32)))
+        picks[rows[least], sample] = (names % np.uint64(_NO_WORD)).astype(np.int32)
+    return picks
+
+
+def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
+    """All columns of ``texts`` but ``text`` and ``edited``, and a fingerprint of each of the two.
+
+    A fingerprint is an array of 16-bit numbers. A text without words has 65535 in every place.
+    """
+    kept = [f for f in texts.schema if f.name not in ("text", "edited")]
 
-def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``samples`` (an array of 16-bit numbers) for every distinct key of ``keys, text``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            found = []
+            for name in ("text", "edited"):
+                picks = sample_texts(batch.column(name), samples)
+                offsets = np.arange(len(picks) + 1, dtype=np.int32) * samples
+                found.append(pa.ListArray.from_arrays(offsets, picks.ravel()))
+            columns = [batch.column(f.name) for f in kept]
+            yield pa.record_batch([*columns, *found], [*(f.name for f in kept), "samples", "edited_samples"])
 
-    Where the rows are already partitioned by some of the keys, nothing is shuffled. A text
-    without words has the number 65535 in every place.
-    """
-    words = texts.select(*keys, F.explode(F.split("text", _SPACE)).alias("word"))
-    words = words.groupBy(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("word")).agg(F.count("*").alias("n"))
-    picks = words.select(*keys, *(F.when(F.col("word").isNotNull(), _pick(i)).alias(f"pick_{i}") for i in range(samples)))
-    least = picks.groupBy(*keys).agg(*(F.min(f"pick_{i}").alias(f"pick_{i}") for i in range(samples)))
-    chosen = (F.coalesce(F.col(f"pick_{i}").bitwiseAND(0xFFFF), F.lit(_NO_WORD)).cast("int") for i in range(samples))
-    return least.select(*keys, F.array(*chosen).alias("samples"))
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "samples array<int>", "edited_samples array<int>"])
+    return texts.mapInArrow(run, schema)
 
 
 def likeness(a: str, b: str) -> Column:
@@ -96,25 +119,19 @@ def compare_with_edited(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     The edit replaces the second half of the characters by the start of the next document, in
     descending ``doc_id``; the first follows the last. Returns ``doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited, near_next``. A null text counts as empty. Rows
-    without ``doc_id`` are left out, and of rows that repeat one the greatest text counts, since neither has
-    a place in the order. An empty table gives no rows.
+    without ``doc_id`` are left out, as they have no place in the order; ``doc_id`` must be unique. An empty table gives no rows.
     """
     staging = Staging(docs.sparkSession, "weighted-sampling")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
     pairs = with_next(texts, staging).withColumn("edited", edited)
-    facts = F.struct("next_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    versions = F.array(
-        F.struct(F.lit(False).alias("is_edited"), "text", facts.alias("facts")),
-        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"), facts.alias("facts")),
+    pairs = pairs.select(
+        "doc_id", "next_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "text", "edited"
     )
-    both = pairs.select("part", "doc_id", F.inline(versions))
-    prints = staging.write(fingerprints(both, ["part", "doc_id", "is_edited", "facts"], samples))
-    own = prints.where("not is_edited").select("doc_id", "facts.*", "samples")
-    changed = prints.where("is_edited").select("doc_id", F.col("samples").alias("edited"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("following"))
-    return own.join(changed, "doc_id").join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", as_text("samples").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
-        likeness("samples", "edited").alias("near_edited"), likeness("samples", "following").alias("near_next"),
+    prints = staging.write(fingerprints(pairs, samples))
+    following = prints.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("following"))
+    return prints.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", as_text("samples").alias("fingerprint"), as_text("edited_samples").alias("edited_fingerprint"),
+        likeness("samples", "edited_samples").alias("near_edited"), likeness("samples", "following").alias("near_next"),
     )
