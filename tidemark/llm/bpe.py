@@ -29,7 +29,7 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 _SLICE_BYTES = 4 << 20
-_MOST_CACHED = 250_000
+_MOST_CACHED = 400_000
 _NEVER = np.iinfo(np.int64).max
 #: A merge rule is one number: its rank, then the token that it makes.
 _ID_BITS = 24
@@ -190,8 +190,8 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.first: dict[str, list[int]] = {}
-        self.after_space: dict[str, list[int]] = {}
+        self.first: dict[str, tuple[int, ...]] = {}
+        self.after_space: dict[str, tuple[int, ...]] = {}
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
@@ -209,11 +209,11 @@ class _Encoder:
     def _pieces(text: str) -> list[str]:
         return _BORDER.split(text) if _UNCLEAR.search(text) else text.split(" ")
 
-    def _learn(self, pieces: set[str], known: dict[str, list[int]], lead: str) -> None:
+    def _learn(self, pieces: set[str], known: dict[str, tuple[int, ...]], lead: str) -> None:
         new = [*(pieces - known.keys())]
-        split = [SPLIT.findall(lead + piece) for piece in new]
+        split = [(lead + piece,) if piece.isalpha() else SPLIT.findall(lead + piece) for piece in new]
         ids = self.vocabulary.encode_words(set(chain.from_iterable(split)))
-        known.update((piece, [*chain.from_iterable(map(ids.__getitem__, words))]) for piece, words in zip(new, split))
+        known.update((piece, tuple(chain.from_iterable(map(ids.__getitem__, words)))) for piece, words in zip(new, split))
 
     def _ids(self, part: list[str] | str) -> Iterable[int]:
         if isinstance(part, str):
