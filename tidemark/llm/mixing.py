@@ -52,7 +52,7 @@ def draw_shards(slots: np.ndarray, shard_slots: int, seed: int) -> np.ndarray:
             counts += rest if missing == rest.sum() else np.minimum(rng.multinomial(missing, rest / rest.sum()), rest)
         drawn.append(counts)
         left = left - counts
-    return np.array(drawn, dtype=np.int64).reshape(-1, len(slots))
+    return np.array(drawn, dtype=np.int64).reshape(len(drawn), len(slots))
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -133,7 +133,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], block_words: int =
 
     placed = running_total(rows.where("size > 0"), "source_no", "doc_id", "size", "at")
     spans = placed.withColumn("block", F.explode(F.expr(f"sequence(at div {block_words}, (at + size - 1) div {block_words})")))
-    pieces = spans.join(times, ["source_no", "block"]).select(
+    # Both sides grow with the documents, which the planner cannot see.
+    pieces = spans.join(times.hint("merge"), ["source_no", "block"]).select(
         "row", "doc_id",
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("at")).alias("first"),
         F.least("size", (F.col("block") + 1) * block_words - F.col("at")).alias("last"),
