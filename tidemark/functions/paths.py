@@ -23,7 +23,7 @@ def folder_of(path: Column) -> Column:
 def folder_day(path: Column) -> Column:
     """The ``yyyyMMdd`` of a path's second segment ``date=<yyyyMMdd>``, null when it has none."""
     second = F.element_at(segments(path), 2)
-    return F.when(second.rlike(r"^date=[0-9]{8}$"), F.substring(second, 6, 8))
+    return F.when(second.rlike(r"^date=[0-9]{8}\z"), F.substring(second, 6, 8))
 
 
 def file_name(path: Column) -> Column:

@@ -94,7 +94,7 @@ def parse_bound(text: Column) -> Column:
     Null or unparsable text gives null rather than an error.
     """
     cleaned = F.regexp_replace(text, "T", " ")
-    shaped = F.when(cleaned.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), cleaned)
+    shaped = F.when(cleaned.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), cleaned)
     return F.try_make_timestamp_ntz(
         F.substring(shaped, 1, 4).cast("int"),
         F.substring(shaped, 6, 2).cast("int"),
@@ -107,7 +107,7 @@ def parse_bound(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """Midnight of an exact ``yyyyMMdd`` date; null unless it is eight digits forming a real date."""
-    shaped = F.when(text.rlike(r"^[0-9]{8}$"), text)
+    shaped = F.when(text.rlike(r"^[0-9]{8}\z"), text)
     return F.try_make_timestamp_ntz(
         F.substring(shaped, 1, 4).cast("int"),
         F.substring(shaped, 5, 2).cast("int"),

@@ -32,7 +32,7 @@ TIME_COLUMN = "Time"
 
 log = logging.getLogger(__name__)
 
-_THRESHOLD = r"^([0-9]+(?:\.[0-9]+)?|\.[0-9]+)\s*([A-Za-z]+)$"
+_THRESHOLD = r"^([0-9]+(?:\.[0-9]+)?|\.[0-9]+) *([A-Za-z]+)\z"
 
 
 def parse_threshold(text: Column) -> Column:
