@@ -139,8 +139,13 @@ def split_quarantine(samples: DataFrame, clean_target: str, quarantine_target: s
 
 
 def sample_rows_one_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A reproducible 1% Bernoulli sample of the wide samples; each row, repeats included, decided alone."""
-    return tables.samples(spark, tables_dir).sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    """A reproducible 1% Bernoulli sample of the wide samples; each row, repeats included, decided alone.
+
+    A row is chosen by a hash of its place in its file, so the way the scan is split does not matter.
+    """
+    samples = tables.samples(spark, tables_dir)
+    place = F.xxhash64(F.lit(SAMPLE_SEED), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return samples.where(F.pmod(place, F.lit(1_000_000)) < int(SAMPLE_FRACTION * 1_000_000))
 
 
 def sampling_rate_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
