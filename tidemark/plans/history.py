@@ -171,8 +171,10 @@ def reconcile_stored_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counted = stored.withColumn("n_stored", F.count(F.lit(1)).over(Window.partitionBy("Time", "Signal")))
     joined = counted.join(fresh, ["Time", "Signal"])
-    off = F.abs(F.col("Value") - F.col("recomputed_value")) > F.lit(RECONCILE_TOLERANCE) * F.greatest(
-        F.lit(1.0), F.abs("recomputed_value")
+    # Equal infinities agree, although their difference is not a number.
+    off = (F.col("Value") != F.col("recomputed_value")) & (
+        F.abs(F.col("Value") - F.col("recomputed_value"))
+        > F.lit(RECONCILE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs("recomputed_value"))
     )
     return joined.where((F.col("n_stored") > 1) | off).select(
         "Time", "Signal", F.col("Value").alias("stored_value"), "recomputed_value", "n_stored"
@@ -189,7 +191,7 @@ f AS (SELECT * FROM m WHERE rv IS NOT NULL AND NOT isnan(rv)),
 s AS (SELECT *, count(*) OVER (PARTITION BY "Time", "Signal") AS n_stored FROM second_means)
 SELECT s."Time", s."Signal", s."Value" AS stored_value, f.rv AS recomputed_value, n_stored
 FROM s JOIN f ON f.t = s."Time" AND f."Signal" = s."Signal"
-WHERE n_stored > 1 OR abs(s."Value" - f.rv) > 1e-6 * greatest(1, abs(f.rv))
+WHERE n_stored > 1 OR (s."Value" <> f.rv AND abs(s."Value" - f.rv) > 1e-6 * greatest(1, abs(f.rv)))
 """
 
 
