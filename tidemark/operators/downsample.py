@@ -102,12 +102,11 @@ def downsample(
     dropped after the shared aggregation, which is exact because every start is a
     whole second.
     """
-    first = start
-    if starts:
-        first = min(starts.values()) if start is None else min(start, *starts.values())
+    own_starts = {s: (starts or {}).get(s, start) for s in signals}
+    first = None if None in own_starts.values() else min(own_starts.values(), default=start)
     long = to_long(wide_means(samples, signals, first, time_col), signals)
     if starts:
-        bounds = F.create_map(*[x for s, t in starts.items() for x in (F.lit(s), tc.ntz(t))])
+        bounds = F.create_map(*[x for s, t in own_starts.items() if t is not None for x in (F.lit(s), tc.ntz(t))])
         own = F.element_at(bounds, F.col("Signal"))
         long = long.where(own.isNull() | (F.col("Time") >= own))
     return long
