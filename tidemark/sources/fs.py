@@ -33,14 +33,6 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible sub-folders of ``path``."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and _visible(s.getPath().getName())]
-
-
 def rename_single_part(spark: SparkSession, folder: str, name: str) -> None:
     """Give the one data file Spark just wrote into ``folder`` a fixed ``name``.
 
