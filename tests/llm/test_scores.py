@@ -8,7 +8,6 @@ import os
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -49,16 +48,20 @@ def test_quality_rules(spark, odd, empty):
     assert quality.score_quality(empty, labels).count() == 0
 
 
-def test_weighted_samples_estimate_similarity():
-    a, b = "a a a b b c d e f g h", "a b b b c d x y z"
-    picks = weighted_sampling.sample_texts(pa.array([a, b, a, "", None]), 4000)
-    left, right = Counter(a.split()), Counter(b.split())
+def test_weighted_samples_estimate_similarity(spark):
+    """The same pair of texts 150 times, each time in words of its own, so that all samples are independent."""
+    a, b = "a a a b b c d e f g h".split(), "a b b b c d x y z".split()
+    pairs = [(i, *(" ".join(f"{word}{i}" for word in words) for words in (a, b))) for i in range(150)]
+    table = spark.createDataFrame([*pairs, (150, "", " \n"), (151, "b a b", " a b\tb ")], "id long, a string, b string")
+    found = {row.id: row for row in weighted_sampling.fingerprints(table, ["id"], ["a", "b"]).collect()}
+    left, right = Counter(a), Counter(b)
     want = sum((left & right).values()) / sum((left | right).values())
-    assert abs((picks[0] == picks[1]).mean() - want) < 0.04
-    assert (picks[0] == picks[2]).all() and (picks[3] == picks[4]).all()
+    same = [x == y for i in range(150) for x, y in zip(found[i].a, found[i].b)]
+    assert abs(np.mean(same) - want) < 0.04
+    assert found[150].a == found[150].b == [65535] * weighted_sampling.SAMPLES and found[151].a == found[151].b
 
 
-def test_edited_texts(docs, empty):
+def test_edited_texts(docs, odd, empty):
     texts = sorted(((i, t or "") for i, t, *_ in rows()), reverse=True)
     found = {r.doc_id: r for r in weighted_sampling.compare_with_edited(docs).collect()}
     assert len(found) == len(texts)
@@ -68,6 +71,7 @@ def test_edited_texts(docs, empty):
         row = found[doc_id]
         assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert row.near_edited == 1 or edited.split() != text.split()
+    assert {*weighted_sampling.compare_with_edited(odd).collect()} == {*found.values()}
     assert weighted_sampling.compare_with_edited(empty).count() == 0
 
 
