@@ -65,6 +65,34 @@ def test_inspect_and_read_tree(spark, scratch_dir):
     assert rows.where(F.col("var0").isNotNull()).count() == 0
 
 
+def test_a_damaged_page_fails_the_read_and_a_bad_footer_is_reported(spark, scratch_dir):
+    root = _tree(scratch_dir)
+    summary = jobs.run_gap_detection(spark, root, os.path.join(scratch_dir, "GAPS"), 1, skip_bad_files=True)
+    assert summary.skipped_files == ["DATA/date=20221001/bad.parquet"]
+    path = os.path.join(root, "date=20221001", "file_01.parquet")
+    with open(path, "r+b") as fh:
+        # Made-up damage to the data behind a good footer.
+        fh.seek(4)
+        fh.write(b"\xff" * 40)
+    with pytest.raises(Exception):
+        tree.read_tree(spark, root, skip_bad_files=True).collect()
+
+
+def test_errors_of_the_store_are_raised(scratch_dir):
+    with pytest.raises(FileNotFoundError):
+        tree._footer(f"file:{scratch_dir}/gone.parquet")
+    with pytest.raises(pa.ArrowInvalid):
+        tree._footer("unknownstore://bucket/file.parquet")
+
+
+def test_a_tree_of_one_kind_is_read_by_its_root(spark, scratch_dir):
+    for name in ("a b+c", "d"):
+        _write(scratch_dir, f"DATA/date=20221001/{name}/rec.parquet", [t("00:00:01.0000019")], "ns", {"var0": [1.0]})
+    rows = tree.read_tree(spark, os.path.join(scratch_dir, "DATA"), ["Time", "var0"])
+    want = {(f"DATA/date=20221001/{name}/rec.parquet", t("00:00:01.000001"), 1.0) for name in ("a b+c", "d")}
+    assert {tuple(r) for r in rows.collect()} == want
+
+
 def _stored(spark, target, split_by="day"):
     stored = reports.read_reports(spark, target, split_by)
     return set() if stored is None else {(r["file"], r["init_gap"], r["end_gap"]) for r in stored.collect()}

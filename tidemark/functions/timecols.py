@@ -40,6 +40,11 @@ def ntz(value: dt.datetime) -> Column:
     return F.timestamp_add("MICROSECOND", F.lit(micros), _epoch())
 
 
+def from_nanos(name: str) -> Column:
+    """NTZ timestamp of a column of nanoseconds since the epoch, floored to microseconds (also before 1970)."""
+    return F.timestamp_add("MICROSECOND", F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000"), _epoch())
+
+
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since the epoch of an NTZ timestamp (negative before 1970), from its fields."""
     days = F.unix_date(ts.cast("date")).cast("long")

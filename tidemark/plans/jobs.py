@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,12 @@ DOWNSAMPLE_START = dt.datetime(2022, 10, 1)
 
 @dataclass
 class RunSummary:
-    """What a job run did: its resume point(s), new rows computed and the partitions they touched."""
+    """What a job run did: its resume point(s), new rows computed, the partitions they touched and unreadable files left out."""
 
     resume_from: object = None
     rows_written: int = 0
     partitions: list = field(default_factory=list)
+    skipped_files: list[str] = field(default_factory=list)
 
 
 def update_gap_reports(
@@ -168,7 +169,8 @@ def run_gap_detection(
 ) -> RunSummary:
     """Gap detection from a recorder tree to JSON reports: reads only the time column and each row's file."""
     rows = tree.read_tree(spark, source, ["Time"], skip_bad_files=skip_bad_files)
-    return update_gap_reports(spark, rows, target, min_gap_seconds, split_by, start, resume)
+    skipped = tree.unreadable_files(spark, source) if skip_bad_files else []
+    return replace(update_gap_reports(spark, rows, target, min_gap_seconds, split_by, start, resume), skipped_files=skipped)
 
 
 def run_downsampling(
@@ -183,4 +185,5 @@ def run_downsampling(
 ) -> RunSummary:
     """Downsampling from a recorder tree to the long table: reads only the time column and ``signals``."""
     rows = tree.read_tree(spark, source, [time_col, *signals], skip_bad_files=skip_bad_files, time_col=time_col)
-    return update_long_table(spark, rows, target, signals, start, time_col, resume)
+    skipped = tree.unreadable_files(spark, source) if skip_bad_files else []
+    return replace(update_long_table(spark, rows, target, signals, start, time_col, resume), skipped_files=skipped)
