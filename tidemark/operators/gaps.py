@@ -103,16 +103,35 @@ def series_extent(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def admitted(samples: DataFrame, start: Column | None, keys: Sequence[str] = ("file",), time_col: str = "Time") -> DataFrame:
-    """Series holding at least one row at or after ``start`` (all series when ``start`` is None).
+def gap_summary(buckets: DataFrame, keys: Sequence[str], min_gap_seconds: float) -> DataFrame:
+    """Number, total and greatest length of the gaps of each series, with its extent and distinct seconds.
 
-    One row per admitted series. A run then reads *all* rows of an admitted file,
-    whatever their time, as the shipped detector does.
+    Gaps are summed up inside their bucket, so that one small row per bucket goes on and the
+    times are read once. Columns: ``*keys, n_gaps, gap_seconds, longest, first, last, n_seconds``;
+    a series without gaps has zeros.
     """
-    rows = samples.where(F.col(time_col).isNotNull())
-    if start is not None:
-        rows = rows.where(F.col(time_col) >= start)
-    return rows.select(*keys).distinct()
+    n = F.size("secs")
+    lengths = F.filter(
+        F.zip_with(F.slice("secs", 1, n - 1), F.slice("secs", 2, n - 1), lambda p, s: s - p),
+        lambda d: d > F.lit(float(min_gap_seconds)),
+    )
+    zero = F.lit(0).cast("long")
+    inner = buckets.select(
+        *keys, "bucket", F.element_at("secs", 1).alias("first"), F.element_at("secs", -1).alias("last"),
+        n.alias("seconds"), lengths.alias("lengths"),
+    ).select(
+        *keys, "bucket", "first", "last", "seconds", F.size("lengths").alias("n"),
+        F.aggregate("lengths", zero, lambda total, d: total + d).alias("total"),
+        F.coalesce(F.array_max("lengths"), zero).alias("most"),
+    )
+    before = F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("bucket"))
+    edges = inner.withColumn("edge", F.coalesce(F.when(before > F.lit(float(min_gap_seconds)), before), zero))
+    return edges.groupBy(*keys).agg(
+        F.sum(F.col("n") + (F.col("edge") > 0).cast("int")).alias("n_gaps"),
+        F.sum(F.col("total") + F.col("edge")).alias("gap_seconds"),
+        F.max(F.greatest("most", "edge")).alias("longest"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("seconds").alias("n_seconds"),
+    )
 
 
 def gap_records(found: DataFrame, keys: Sequence[str], split_by: str | None = "day") -> DataFrame:
@@ -137,12 +156,13 @@ def find_gaps(
 ) -> DataFrame:
     """Gap detection: gaps of every admitted series as report records.
 
-    A series is admitted when it has a row at or after ``start``; then all its
-    non-null times count. Times are floored to seconds before steps are taken, so
-    every step is at least one second.
+    A series is admitted when it was observed in or after the second of ``start``; then all
+    its non-null times count. Times are floored to seconds before steps are taken, so
+    every step is at least one second. Series are admitted by their buckets, so that the
+    samples are read and grouped once.
     """
-    rows = samples.select(*keys, time_col)
+    buckets = second_buckets(samples, keys, time_col)
     if start is not None:
-        rows = rows.join(admitted(rows, start, keys, time_col), list(keys), "left_semi")
-    found = gaps(second_buckets(rows, keys, time_col), keys, min_gap_seconds)
-    return gap_records(found, keys, split_by)
+        late = series_extent(buckets, keys).where(F.col("last") >= tc.floor_seconds(start))
+        buckets = buckets.join(late.select(*keys), list(keys))
+    return gap_records(gaps(buckets, keys, min_gap_seconds), keys, split_by)

@@ -106,16 +106,9 @@ def _summary_gaps(spark: SparkSession, tables_dir: str, keys=("file",)) -> tuple
 
 def gap_summary_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: gaps of at least one missing second, their total and longest length, and the extent."""
-    buckets, found = _summary_gaps(spark, tables_dir)
-    per_file = found.groupBy("file").agg(
-        F.count(F.lit(1)).alias("n_gaps"), F.sum("length").alias("gap_seconds"), F.max("length").alias("longest")
-    )
-    extent = gp.series_extent(buckets, ["file"])
-    return extent.join(per_file, "file", "left").select(
-        "file",
-        F.coalesce("n_gaps", F.lit(0)).cast("long").alias("n_gaps"),
-        F.coalesce("gap_seconds", F.lit(0)).cast("long").alias("gap_seconds"),
-        F.coalesce("longest", F.lit(0)).cast("long").alias("longest_gap_seconds"),
+    summary = gp.gap_summary(gp.second_buckets(_samples(spark, tables_dir), ["file"]), ["file"], SUMMARY_MIN_GAP)
+    return summary.select(
+        "file", "n_gaps", "gap_seconds", F.col("longest").alias("longest_gap_seconds"),
         tc.from_seconds(F.col("first")).alias("first_time"),
         tc.from_seconds(F.col("last")).alias("last_time"),
     )
@@ -347,19 +340,13 @@ def approx_distinct_seconds_per_file(spark: SparkSession, tables_dir: str) -> Da
 def gap_summary_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recorder folder: gaps of its pooled seconds (within and between its files), their total and
     longest length, and the folder's observed extent and distinct seconds."""
-    buckets, found = _summary_gaps(spark, tables_dir, keys=("folder",))
-    per = found.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("n_gaps"), F.sum("length").alias("gap_seconds"), F.max("length").alias("longest")
-    )
-    extent = gp.series_extent(buckets, ["folder"])
-    return extent.join(per, "folder", "left").select(
-        "folder",
-        F.coalesce("n_gaps", F.lit(0)).cast("long").alias("n_gaps"),
-        F.coalesce("gap_seconds", F.lit(0)).cast("long").alias("gap_seconds"),
-        F.coalesce("longest", F.lit(0)).cast("long").alias("longest_gap_seconds"),
+    rows = _samples(spark, tables_dir).select(paths.folder_of(F.col("file")).alias("folder"), "Time")
+    summary = gp.gap_summary(gp.second_buckets(rows, ["folder"]), ["folder"], SUMMARY_MIN_GAP)
+    return summary.select(
+        "folder", "n_gaps", "gap_seconds", F.col("longest").alias("longest_gap_seconds"),
         tc.from_seconds(F.col("first")).alias("first_time"),
         tc.from_seconds(F.col("last")).alias("last_time"),
-        F.col("n_seconds").cast("long").alias("n_seconds"),
+        "n_seconds",
     )
 
 
