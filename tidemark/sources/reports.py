@@ -131,7 +131,8 @@ def write_json_arrays(spark: SparkSession, gaps: DataFrame, root: str) -> None:
         )).alias("e"),
     ).select("date", "e.part", F.lit(None).cast("timestamp_ntz").alias("init_gap"),
              F.lit(None).cast("string").alias("file"), "e.value")
-    lines = body.unionByName(edges).repartition("date").sortWithinPartitions("date", "part", "init_gap", "file")
+    # Hashed, since Spark leaves out a repartition by a column that the join seems to have dealt by already.
+    lines = body.unionByName(edges).repartition(F.xxhash64("date")).sortWithinPartitions("date", "part", "init_gap", "file")
     days = [r["date"] for r in firsts.select("date").collect()]
     (
         lines.select("value", "date")
