@@ -5,7 +5,7 @@ Each job reads its history from the target, derives its resume point there (one
 small aggregate reaches the driver), computes only what the resume point admits
 and rewrites whole partitions with dynamic partition overwrite. Partitions it does
 not produce are left alone, and rerunning a job over unchanged input changes
-nothing.
+nothing. A run that was stopped while it replaced partitions is finished by the next.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import timecols as tc
 from tidemark.operators import downsample as ds
 from tidemark.operators import gaps as gp
-from tidemark.sources import long_table, reports, tree
+from tidemark.sources import long_table, pending, reports, tree
 from tidemark.sources.staging import stage
 
 GAP_START = dt.datetime(2000, 1, 1)
@@ -62,6 +62,7 @@ def update_gap_reports(
     """
     keys = list(keys)
     bucket_cols = reports.partition_columns(split_by)
+    pending.finish(spark, target, lambda rows: reports.write_reports(rows, target, "hour" if "hour" in rows.columns else "day"))
     history = reports.read_reports(spark, target, split_by)
     point = start
     if resume and history is not None:
@@ -90,9 +91,8 @@ def update_gap_reports(
         landing = fresh.select(*bucket_cols).distinct().join(touched, bucket_cols, "left_anti")
         kept = history.join(landing, bucket_cols, "left_semi")
         merged = fresh.unionByName(kept.select(*keys, "init_gap", "end_gap", *bucket_cols)).distinct()
-    # The write reads the stored records of the buckets it replaces; dynamic overwrite only swaps
-    # them at job commit, after every task has read its input, so no staging copy is needed.
-    reports.write_reports(merged, target, split_by)
+    with pending.prepared(merged, target) as content:
+        reports.write_reports(content, target, split_by)
     return RunSummary(resume_from=point, rows_written=n_new, partitions=parts)
 
 
@@ -114,6 +114,7 @@ def update_long_table(
     other stored partitions, repeats included, are kept.
     """
     ds.check_columns(samples, time_col, signals)
+    pending.finish(spark, target, lambda rows: long_table.write_long(rows, target))
     starts: dict[str, dt.datetime] = {}
     if resume:
         history = long_table.read_long(spark, target)
@@ -122,11 +123,11 @@ def update_long_table(
             for signal, day in last_days:
                 if day is not None:
                     starts[signal] = max(start, tc.folder_day(day))
-    rows = stage(ds.downsample(samples, signals, start, time_col, starts=starts))
-    n = rows.count()
-    if n:
-        long_table.write_long(rows, target)
-    parts = [tuple(r) for r in rows.select("Date", "Signal").distinct().collect()] if n else []
+    with pending.prepared(ds.downsample(samples, signals, start, time_col, starts=starts), target) as rows:
+        n = rows.count()
+        if n:
+            long_table.write_long(rows, target)
+        parts = [tuple(r) for r in rows.select("Date", "Signal").distinct().collect()] if n else []
     return RunSummary(resume_from=starts, rows_written=n, partitions=sorted(parts))
 
 

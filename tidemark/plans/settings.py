@@ -100,8 +100,12 @@ def check_downsample_settings(settings: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(base: str, path: str) -> str:
-    return posixpath.normpath(posixpath.join(base, path))
+def resolve_output(root: str, path: str) -> str:
+    """``path`` below ``root``, which may be a folder of any store; a path that leads out of it is an error."""
+    inside = posixpath.normpath(path)
+    if inside.startswith(("/", "..")) or ":" in inside:
+        raise ValueError(f"output path {path!r} is not below the output root")
+    return root if inside == "." else f"{root.rstrip('/')}/{inside}"
 
 
 def run_gap_settings(
@@ -130,7 +134,7 @@ def run_gap_settings(
         )
         records = gp.gap_records(found, ["file"], r["split"])
         if output_root is not None:
-            reports.write_reports(records, _resolve(output_root, r["output_data"]), r["split"])
+            reports.write_reports(records, resolve_output(output_root, r["output_data"]), r["split"])
         if r["split"] == "day":
             records = records.withColumn("hour", F.lit(None).cast("string"))
         runs.append(records.select(F.lit(r["setting_id"]).cast("long").alias("setting_id"), "*"))
@@ -179,7 +183,7 @@ def run_downsample_settings(
     for r in valid:
         rows = means.where(F.col("Signal").isin(list(r["signals"])) & (F.col("Time") >= tc.ntz(r["start"])))
         if output_root is not None:
-            long_table.write_long(rows, _resolve(output_root, r["output_data_path"]))
+            long_table.write_long(rows, resolve_output(output_root, r["output_data_path"]))
         runs.append(rows.select(F.lit(r["setting_id"]).cast("long").alias("setting_id"), "Time", "Value", "Date", "Signal"))
     out = runs[0]
     for more in runs[1:]:

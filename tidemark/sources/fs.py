@@ -33,6 +33,31 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The folders right below ``path`` whose names start with ``prefix``, in order; none where ``path`` is missing."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.getPath().getName().startswith(prefix))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def rename_single_part(spark: SparkSession, folder: str, name: str) -> None:
     """Give the one data file Spark just wrote into ``folder`` a fixed ``name``.
 
