@@ -29,6 +29,23 @@ def test_log_probabilities(docs, empty):
     assert class_lm.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def _alternating(spark):
+    """Made-up texts in which words of two kinds take turns; all words are about equally common."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"{'ab'[(i + j) % 2]}{rng.integers(40)}" for j in range(60)) for i in range(120)]
+    return spark.createDataFrame([(i, t, i % 6 == 0) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+
+
+def _scores(docs, **settings) -> list[float]:
+    return [row.score for row in class_lm.score_texts(docs, core_words=4, n_classes=3, **settings).orderBy("doc_id").collect()]
+
+
+def test_every_word_is_history(spark):
+    """The previous word tells the kind of the next one, which halves the choice, though few words are in the core."""
+    found = class_lm.score_texts(_alternating(spark), core_words=4, n_classes=3).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in found) > 0.2 * sum(r.n_tokens for r in found)
+
+
 def test_classes_follow_the_grammar():
     """Words that alternate between two kinds end up in two classes."""
     bigrams = np.zeros((20, 20), np.int64)

@@ -1,10 +1,13 @@
 """Log-probabilities of texts under a class-based bigram model of words.
 
-Exchange clustering puts the most common words, the core, into classes so that the class of
-a word tells most about the class of the next one. Every other word joins the class of words
-that follow the same kind of core word. A token is then predicted by the transition from the
-last core word's class to its own class and by its share of that class, mixed with its
-share of all tokens.
+Exchange clustering puts every word into the class that makes its neighbours' classes
+likeliest. The most common words, the core, are moved one at a time to start with; then each sweep counts
+the classes before and after every word of the training texts and moves all words. A token is
+predicted by the transition from the previous word's class to its own class and by its share of
+that class, mixed with its share of all tokens.
+
+Every task holds a table of the most common words. All other words, and the words
+beside them, stay in distributed tables.
 """
 
 from __future__ import annotations
@@ -14,79 +17,135 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import Staging
-from tidemark.llm.words import slices, word_hashes
+from tidemark.llm.words import slices, text_bytes, word_hashes
 
 CORE_WORDS = 1000
 CLASSES = 32
 TABLE_WORDS = 200_000
+SWEEPS = 4
 CLASS_SHARE = 0.9
 _SLICE_BYTES = 16 << 20
+_BLOCK_ROWS = 1000
 #: Stands for the end of a text; no word has this hash but by chance.
 _END = np.uint64(0x656E64)
-_PACK = 64
-_SCORED = ["row", "doc_id", "held_out", "word", "before", "n_tokens", "n_known", "base_score", "score"]
-_SCORED_TYPES = ["long", "long", "boolean", "long", "int", "long", "long", "double", "double"]
+_TEXTS = "row long, doc_id long, held_out boolean, places binary, others binary"
+_SCORED = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, each text followed by its end, and the row of every token."""
+    """Hashes of all words, each text followed by its end, and the number of tokens of every text."""
     words, n_words = word_hashes(texts, fold_case=True)
-    return np.insert(words, np.cumsum(n_words), _END), np.repeat(np.arange(len(n_words)), n_words + 1)
+    return np.insert(words, np.cumsum(n_words), _END), n_words + 1
 
 
-def _find(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The place of each token in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(table, tokens), len(table) - 1)
-    return np.where(table[at] == tokens, at, -1)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _SLICE_BYTES):
+        words, counts = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
+        yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _last_known(values: np.ndarray, rows: np.ndarray, start: int) -> np.ndarray:
-    """For each token the last value from 0 up that stands before it in its text, or ``start``."""
-    known = np.maximum.accumulate(np.where(values >= 0, np.arange(len(values)), -1))
-    before = np.append(-1, known[:-1])[: len(values)]
-    first = np.searchsorted(rows, rows)
-    return np.where(before >= first, values[before], start)
+def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary value for each run of numbers."""
+    offsets = np.append(0, np.cumsum(sizes)) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
 
 
-def _common_words(least_share: float):
-    """Counts of the words that make up at least a small share of a slice."""
+def _unpack(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(column)
+    return data[offsets[0] : offsets[-1]].view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
+def _encode(words: np.ndarray):
+    """Texts as places in the table of words; -1 stands for the next one of the other words."""
+    order = np.argsort(words)
+    table = np.append(words[order], np.uint64(2**64 - 1))
+    places = np.append(order, -1).astype(np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
-            words, counts = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
-            common = counts >= least_share * counts.sum()
-            yield pa.record_batch([pa.array(words[common].view(np.int64)), pa.array(counts[common])], ["word", "n"])
+            tokens, sizes = _tokens(batch.column("text"))
+            at = np.searchsorted(table, tokens)
+            found = np.where(table[at] == tokens, places[at], np.int32(-1))
+            rest = np.add.reduceat(found < 0, np.cumsum(sizes) - sizes, dtype=np.int64) if len(sizes) else sizes
+            columns = [batch.column(name) for name in ("row", "doc_id", "held_out")]
+            columns += [_pack(found, sizes), _pack(tokens[found < 0], rest)]
+            yield pa.record_batch(columns, ["row", "doc_id", "held_out", "places", "others"])
 
     return run
 
 
-def _core_bigrams(core: np.ndarray):
-    """For each core word of a task, how often each core word is the next one, as a packed row."""
+def _before(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The value before each one in its text; the end stands before the first word."""
+    before = np.append(values[-1:], values[:-1])
+    ends = np.cumsum(sizes)
+    before[ends - sizes] = values[ends - 1]
+    return before
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(core)
-        counts = np.zeros(size * size, np.int64)
-        for batch in slices(batches, _SLICE_BYTES):
-            tokens, rows = _tokens(batch.column("text"))
-            places = _find(core, tokens)
-            before = _last_known(places, rows, -1)
-            both = (places >= 0) & (before >= 0)
-            counts += np.bincount(before[both] * size + places[both], minlength=size * size)
-        packed = [row.tobytes() for row in counts.reshape(size, size)]
-        yield pa.record_batch([pa.array(np.arange(size)), pa.array(packed, pa.binary())], ["word", "following"])
 
-    return run
+def _after(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The value after each one in its text; the first word stands after the end."""
+    after = np.append(values[1:], values[:1])
+    ends = np.cumsum(sizes)
+    after[ends - 1] = values[ends - sizes]
+    return after
+
+
+def _other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token outside the table with its neighbours: places in the table, or else hashes."""
+    for batch in slices(batches, _SLICE_BYTES, "places"):
+        places, sizes = _unpack(batch.column("places"), np.int32)
+        words, other = places.astype(np.int64), places < 0
+        words[other] = _unpack(batch.column("others"), np.int64)[0]
+        columns = words, _before(words, sizes), _after(words, sizes)
+        yield pa.record_batch([pa.array(c[other]) for c in columns], ["word", "before", "after"])
+
+
+def _blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for block, first in enumerate(range(0, len(counts), _BLOCK_ROWS)):
+        part = counts[first : first + _BLOCK_ROWS]
+        if part.any():
+            yield pa.record_batch([pa.array([block]), pa.array([part.tobytes()], pa.binary())], ["block", "counts"])
+
+
+def _sum_blocks(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        for counts in batch.column("counts"):
+            total = total + np.frombuffer(counts.as_buffer(), np.int64)
+    yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
+
 
+def _total(blocks: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the matrices that all tasks have counted."""
+    blocks = blocks.groupBy("block", (F.spark_partition_id() % 64).alias("part")).applyInArrow(_sum_blocks, "block long, counts binary")
+    blocks = blocks.groupBy("block").applyInArrow(_sum_blocks, "block long, counts binary").toArrow()
+    total = np.zeros(shape, np.int64)
+    for block, counts in zip(blocks["block"].to_pylist(), blocks["counts"]):
+        first = block * _BLOCK_ROWS
+        total[first : first + _BLOCK_ROWS] = np.frombuffer(counts.as_buffer(), np.int64).reshape(-1, shape[1])
+    return total
 
-def _sum_rows(key: tuple, table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(row, np.int64) for row in table.column("following").to_pylist())
-    return pa.table({"word": pa.array([key[0].as_py()], pa.int64()), "following": pa.array([total.tobytes()], pa.binary())})
+
+def _core_bigrams(size: int):
+    """How often each core word follows each other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((size, size), np.int64)
+        for batch in slices(batches, _SLICE_BYTES, "places"):
+            places, sizes = _unpack(batch.column("places"), np.int32)
+            before = _before(places, sizes)
+            both = (places >= 0) & (places < size) & (before >= 0) & (before < size)
+            counts += np.bincount(before[both].astype(np.int64) * size + places[both], minlength=size * size).reshape(size, size)
+        yield from _blocks(counts)
+
+    return run
 
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, sweeps: int = 20) -> np.ndarray:
@@ -137,135 +196,147 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, sweeps: int = 20) -> n
     return classes
 
 
-def _vocabulary(core: np.ndarray, classes: np.ndarray, n_classes: int):
-    """For each word of a slice its count, and the class that its first occurrence follows."""
+def _count_neighbours(classes: np.ndarray, n_classes: int):
+    """For each word of the table, the classes of the table's words before it and, in further columns, after it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _SLICE_BYTES):
-            tokens, rows = _tokens(batch.column("text"))
-            places = _find(core, tokens)
-            before = _last_known(np.where(places >= 0, np.append(classes, 0)[places], -1), rows, n_classes)
-            words, first, counts = np.unique(tokens, return_index=True, return_counts=True)
-            votes = counts * _PACK + before[first]
-            yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts), pa.array(votes)], ["word", "n", "vote"])
+        width = 2 * n_classes
+        counts = np.zeros((len(classes) + n_classes, width), np.int64)
+        for batch in slices(batches, _SLICE_BYTES, "places"):
+            places, sizes = _unpack(batch.column("places"), np.int32)
+            before = _before(places, sizes)
+            both = (places >= 0) & (before >= 0)
+            first, second = before[both].astype(np.int64), places[both].astype(np.int64)
+            for word, cell in ((second, classes[first]), (first, np.where(classes[second] < 0, -1, classes[second] + n_classes))):
+                np.add.at(counts.reshape(-1), (word * width + cell)[cell >= 0], 1)
+        yield from _blocks(counts)
 
     return run
 
 
-@dataclass
-class Table:
-    """The most common words in order of their hashes: counts, and classes (core classes first)."""
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of a column of lists, and the row of each."""
+    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), sizes)
 
-    words: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
 
-    def read(self, texts: pa.Array, n_classes: int) -> tuple[np.ndarray, ...]:
-        """Tokens, their rows, their places, their classes (-1: not in the table), the class before each."""
-        tokens, rows = _tokens(texts)
-        places = _find(self.words, tokens)
-        classes = np.where(places >= 0, self.classes[places], -1)
-        before = _last_known(np.where(classes < n_classes, classes, -1), rows, n_classes)
-        return tokens, rows, places, classes, before
+def _cells(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """For each word outside the table, the classes before and after it."""
+    width, counts = 2 * n_classes, np.zeros(batch.num_rows * 2 * n_classes, np.int64)
+    for name, shift in (("before", 0), ("after", n_classes)):
+        words, rows = _lists(batch.column(name))
+        known = (words >= 0) & (words < len(classes))
+        found, rows = classes[words[known]], rows[known]
+        np.add.at(counts, (rows * width + found + shift)[found >= 0], 1)
+    cells, rows = _lists(batch.column("cells"))
+    np.add.at(counts, rows * width + cells.astype(np.int64), 1)
+    return counts.reshape(-1, width)
 
 
-def _transitions(table: Table, n_classes: int):
-    """How often each class follows each core class; the last column counts words outside the table."""
+def _count_others(classes: np.ndarray, n_classes: int):
+    """What words outside the table add to their neighbours in it; the last rows sum them up by class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 2 * n_classes + 2
-        for batch in slices(batches, _SLICE_BYTES):
-            _, _, _, classes, before = table.read(batch.column("text"), n_classes)
-            counts = np.bincount(before * width + classes % width, minlength=(n_classes + 1) * width)
-            cells = np.flatnonzero(counts)
-            yield pa.record_batch([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+        counts = np.zeros((len(classes) + n_classes, 2 * n_classes), np.int64)
+        for batch in batches:
+            own = batch.column("class").to_numpy()
+            for name, shift in (("before", n_classes), ("after", 0)):
+                words, rows = _lists(batch.column(name))
+                known = (words >= 0) & (words < len(classes)) & (own[rows] >= 0)
+                np.add.at(counts, (words[known], own[rows[known]] + shift), 1)
+            np.add.at(counts, len(classes) + own[own >= 0], _cells(batch, classes, n_classes)[own >= 0])
+        yield from _blocks(counts)
+
+    return run
+
+
+def class_weights(joint: np.ndarray) -> np.ndarray:
+    """What a neighbour of each class, before and then after a word, adds to the log-likelihood of each class for the word."""
+    follows = np.log((joint + 1.0) / (joint.sum(axis=1, keepdims=True) + len(joint)))
+    return np.concatenate([follows - np.log(joint.sum(axis=0) + 1.0), follows.T])
+
+
+def _move(classes: np.ndarray, n_classes: int, weights: np.ndarray):
+    """Put each word outside the table into its likeliest class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = np.argmax(_cells(batch, classes, n_classes) @ weights, axis=1).astype(np.int32)
+            yield pa.record_batch([batch.column("word"), pa.array(best), batch.column("before"), batch.column("after")], ["word", "class", "before", "after"])
 
     return run
 
 
+def _with_cells(others: DataFrame, n_table: int, n_classes: int) -> DataFrame:
+    """Tell each word outside the table the classes of its neighbours that are outside, too."""
+
+    def told(side: str, shift: int) -> DataFrame:
+        outside = F.filter(side, lambda word: (word < 0) | (word >= n_table))
+        return others.select(F.explode(outside).alias("word"), (F.col("class") + shift).alias("cell"))
+
+    cells = told("before", n_classes).unionAll(told("after", 0)).groupBy("word").agg(F.collect_list("cell").alias("cells"))
+    return others.join(cells.hint("merge"), "word", "left")
+
+
 @dataclass
 class Model:
-    """Probabilities of the classes after each core class (the last row: at the start of a text)."""
+    """``known[h, c]`` times a word's count plus one is its probability in class c after class h.
+
+    The last row and column stand for words that the training texts lack.
+    """
 
-    n_classes: int
     n_tokens: int
-    n_words: int
+    unit: float
     known: np.ndarray
-    unknown: np.ndarray
 
-    @property
-    def unit(self) -> float:
-        """The share of all tokens that a word never seen gets; a word seen n times gets n + 1 such shares."""
-        return 1 / (self.n_tokens + self.n_words + 1)
 
+def build_model(joint: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> Model:
+    """From the class bigrams, and the tokens and distinct words of each class.
+
+    A word never seen gets one ``unit`` of all tokens; a word seen n times has n + 1 of them.
+    """
+    n_classes, n_tokens = len(joint), int(sizes.sum())
+    unit = 1 / (n_tokens + int(words.sum()) + 1)
+    usual = sizes / max(n_tokens, 1)
+    after = (joint + n_classes * usual) / (joint.sum(axis=1, keepdims=True) + n_classes)
+    known = np.full((n_classes + 1, n_classes + 1), unit)
+    known[:, :-1] = (1 - unit) * np.vstack([after, usual]) / np.maximum(sizes + words, 1)
+    return Model(n_tokens, unit, known)
 
-def _model(transitions: np.ndarray, sizes: np.ndarray, words: np.ndarray, n_classes: int) -> Model:
-    """``known[h, c]`` times a word's count plus one is its probability in class c after class h."""
-    n_tokens, n_words = int(sizes.sum()), int(words.sum())
-    usual = transitions[:, :n_classes] + 1.0
-    rare = transitions[:, n_classes:-1] + 1.0
-    other = transitions[:, n_classes:].sum(axis=1) + 1.0
-    total = usual.sum(axis=1) + other
-    never = 1 / (sizes[n_classes:].sum() + words[n_classes:].sum() + 1)
-    to_rare = rare / rare.sum(axis=1, keepdims=True) * (other / total * (1 - never))[:, None]
-    to_class = np.concatenate([usual / total[:, None], to_rare], axis=1)
-    return Model(n_classes, n_tokens, n_words, to_class / np.maximum(sizes + words, 1), other / total * never)
 
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token outside the table, with its text and its place among them."""
+    for batch in slices(batches, _SLICE_BYTES, "places"):
+        words, sizes = _unpack(batch.column("others"), np.int64)
+        at = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        rows = np.repeat(batch.column("row").to_numpy(), sizes)
+        yield pa.record_batch([pa.array(rows), pa.array(at), pa.array(words)], ["row", "at", "word"])
 
-def _score(table: Table, model: Model):
-    """One row for each text with the sums over its common words, and one for each other token."""
 
+def _score(counts: np.ndarray, classes: np.ndarray, model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _SLICE_BYTES):
-            tokens, rows, places, classes, before = table.read(batch.column("text"), model.n_classes)
-            found = places >= 0
-            seen = table.counts[places[found]] + 1.0
-            mixed = CLASS_SHARE * model.known[before[found], classes[found]] + (1 - CLASS_SHARE) * model.unit
-            size = batch.num_rows
-            sums = [np.bincount(rows[found], w, size) for w in (np.log10(seen * model.unit), np.log10(seen * mixed))]
-            ids, rest = batch.column("row").to_numpy(), np.flatnonzero(~found)
-            texts = pa.record_batch(
-                [
-                    pa.array(ids), batch.column("doc_id"), batch.column("held_out"), pa.array(ids), pa.nulls(size, pa.int32()),
-                    pa.array(np.bincount(rows, minlength=size)), pa.array(np.bincount(rows[found], minlength=size)),
-                    pa.array(sums[0]), pa.array(sums[1]),
-                ],
-                _SCORED,
+        for batch in slices(batches, _SLICE_BYTES, "places"):
+            places, sizes = _unpack(batch.column("places"), np.int32)
+            _, n_others = _unpack(batch.column("others"), np.int64)
+            other = places < 0
+            n, own = np.append(counts, 0)[places], np.append(classes, len(model.known) - 1)[places]
+            (at, rows), (n_found, _), (found, _) = (_lists(batch.column(name)) for name in ("at", "n", "class"))
+            where = np.flatnonzero(other)[(np.cumsum(n_others) - n_others)[rows] + at.astype(np.int64)]
+            n[where], own[where] = n_found, found
+            likely = CLASS_SHARE * model.known[_before(own, sizes), own] + (1 - CLASS_SHARE) * model.unit
+            texts = np.repeat(np.arange(len(sizes)), sizes)
+            known, base, score = (
+                np.bincount(texts, x, len(sizes)) for x in (n > 0, np.log10((n + 1) * model.unit), np.log10((n + 1) * likely))
             )
-            yield texts
-            others = [pa.array(ids[rows[rest]]), pa.nulls(len(rest), pa.int64()), pa.nulls(len(rest), pa.bool_())]
-            others += [pa.array(tokens[rest].view(np.int64)), pa.array(before[rest].astype(np.int32))]
-            yield pa.record_batch(others + [pa.nulls(len(rest), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())], _SCORED)
+            columns = [batch.column("doc_id"), batch.column("held_out"), pa.array(sizes), pa.array(known.astype(np.int64))]
+            columns += [pa.array(np.full(len(sizes), model.n_tokens)), pa.array(base), pa.array(score)]
+            yield pa.record_batch(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return run
 
 
-def _with_other_words(scored: DataFrame, vocabulary: DataFrame, model: Model) -> DataFrame:
-    """Add what each word outside the table contributes, and sum up every text."""
-
-    def look_up(values: np.ndarray, index: Column) -> Column:
-        return F.element_at(F.lit(values.ravel().tolist()), (index + 1).cast("int"))
-
-    def mixed(share: Column) -> Column:
-        return CLASS_SHARE * share + (1 - CLASS_SHARE) * model.unit
-
-    seen = F.coalesce("n", F.lit(0)) + 1
-    known = look_up(model.known, F.col("before") * model.known.shape[1] + F.col("class"))
-    score = F.when(F.col("n").isNull(), mixed(look_up(model.unknown, F.col("before")))).otherwise(seen * mixed(known))
-    is_word = F.col("before").isNotNull()
-    return scored.join(vocabulary.select("word", "n", "class"), "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("held_out").alias("held_out"),
-        F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.when(is_word, F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(is_word, F.log10(seen * model.unit)).otherwise(F.col("base_score"))).alias("base_score"),
-        F.sum(F.when(is_word, F.log10(score)).otherwise(F.col("score"))).alias("score"),
-    ).drop("row")
-
-
 def score_texts(
-    docs: DataFrame, core_words: int = CORE_WORDS, n_classes: int = CLASSES, table_words: int = TABLE_WORDS
+    docs: DataFrame, core_words: int = CORE_WORDS, n_classes: int = CLASSES, table_words: int = TABLE_WORDS, sweeps: int = SWEEPS
 ) -> DataFrame:
     """Log-probabilities of every row of ``doc_id, text, held_out``, learnt where ``held_out`` is false.
 
@@ -275,55 +346,60 @@ def score_texts(
     both are log10 probabilities. A null or empty text is its end alone. Without training texts
     every token is equally unknown. An empty table gives no rows.
 
-    ``table_words`` bounds the table that every task holds; all other words are joined.
+    ``table_words`` bounds the table that every task holds; all other words are joined. The first of the
+    ``sweeps`` sees only neighbours in the core, the others see all.
     """
-    if not 1 <= n_classes < _PACK:
-        raise ValueError(f"n_classes must lie between 1 and {_PACK - 1}")
+    if n_classes < 1 or sweeps < 1:
+        raise ValueError("n_classes and sweeps must be positive")
     staging = Staging(docs.sparkSession, "class-lm")
-    train = docs.where("not held_out").select(F.col("text").cast("string"))
-
-    common = train.mapInArrow(_common_words(1 / (20 * core_words)), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    core = common.orderBy(F.desc("n"), "word").limit(core_words).toArrow()["word"].to_numpy().view(np.uint64)
-    ranks = np.argsort(core)
-    bigrams = train.mapInArrow(_core_bigrams(core[ranks]), "word long, following binary")
-    parts = bigrams.withColumn("part", F.spark_partition_id() % 64).groupBy("word", "part")
-    bigrams = parts.applyInArrow(_sum_rows, "word long, following binary")
-    bigrams = bigrams.groupBy("word").applyInArrow(_sum_rows, "word long, following binary")
-    following = np.zeros((len(core), len(core)), np.int64)
-    for word, row in zip(*(c.to_pylist() for c in bigrams.toArrow().columns)):
-        following[word] = np.frombuffer(row, np.int64)
-    by_rank = np.argsort(ranks)
-    classes = exchange_classes(following[np.ix_(by_rank, by_rank)], n_classes)[ranks]
-    core = core[ranks]
-
-    votes = train.mapInArrow(_vocabulary(core, classes, n_classes), "word long, n long, vote long")
-    is_core = F.col("word").isin(core.view(np.int64).tolist())
-    vocabulary = staging.write(
-        votes.groupBy("word").agg(F.sum("n").alias("n"), F.max("vote").alias("vote"))
-        .select("word", "n", (n_classes + F.col("vote") % _PACK).cast("int").alias("class"), is_core.alias("is_core"))
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("held_out").cast("boolean"))
+    vocabulary = rows.where("not held_out").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = vocabulary.orderBy(F.desc("n"), "word").limit(max(table_words, core_words)).toArrow()
-    order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    words = top["word"].to_numpy().view(np.uint64)[order]
-    places = _find(core, words)
-    table = Table(
-        np.append(words, np.uint64(2**64 - 1)), np.append(top["n"].to_numpy()[order], 0),
-        np.append(np.where(places >= 0, np.append(classes, 0)[places], top["class"].to_numpy()[order]), n_classes),
+    words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    texts = staging.write(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_encode(words), _TEXTS))
+    train = texts.where("not held_out")
+
+    n_core = min(core_words, len(words))
+    bigrams = _total(train.mapInArrow(_core_bigrams(n_core), "block long, counts binary"), (n_core, n_core))
+    classes = np.full(len(words), -1)
+    classes[:n_core] = exchange_classes(bigrams, n_classes)
+    neighbours = train.mapInArrow(_other_words, "word long, before long, after long").groupBy("word").agg(
+        F.lit(-1).alias("class"), F.collect_list("before").alias("before"), F.collect_list("after").alias("after")
     )
+    others = staging.write(neighbours.withColumn("cells", F.lit(None).cast("array<int>")))
+
+    def count() -> tuple[np.ndarray, np.ndarray]:
+        """The classes beside each word of the table, and the class bigrams of all tokens."""
+        blocks = (
+            frame.mapInArrow(mapper(classes, n_classes), "block long, counts binary")
+            for frame, mapper in ((train, _count_neighbours), (others, _count_others))
+        )
+        found = _total(DataFrame.unionAll(*blocks), (len(words) + n_classes, 2 * n_classes))
+        owners = np.append(classes, np.arange(n_classes))
+        joint = [found[owners == c, :n_classes].sum(axis=0) for c in range(n_classes)]
+        return found[: len(words)], np.stack(joint, axis=1)
 
-    width = 2 * n_classes + 2
-    cells = train.mapInArrow(_transitions(table, n_classes), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    transitions = np.zeros((n_classes + 1) * width, np.int64)
-    transitions[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    sizes, distinct = np.zeros(2 * n_classes + 1, np.int64), np.zeros(2 * n_classes + 1, np.int64)
-    totals = vocabulary.where("not is_core").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
-    sizes[totals["class"].to_numpy()], distinct[totals["class"].to_numpy()] = totals["n"].to_numpy(), totals["words"].to_numpy()
-    in_core = table.classes < n_classes
-    sizes[:n_classes] = np.bincount(table.classes[in_core], table.counts[in_core], n_classes)
-    distinct[:n_classes] = np.bincount(table.classes[in_core], minlength=n_classes)
-    model = _model(transitions.reshape(n_classes + 1, width), sizes, distinct, n_classes)
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("held_out").cast("boolean"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in zip(_SCORED, _SCORED_TYPES))
-    scored = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_score(table, model), schema)
-    return _with_other_words(scored, vocabulary, model)
+    for _ in range(sweeps):
+        found, joint = count()
+        weights = class_weights(joint)
+        moved = others.mapInArrow(_move(classes, n_classes, weights), "word long, class int, before array<long>, after array<long>")
+        last, others = others, staging.write(_with_cells(moved, len(words), n_classes))
+        staging.drop(last)
+        parts = (found[at : at + _BLOCK_ROWS] for at in range(0, len(found), _BLOCK_ROWS))
+        classes = np.concatenate([np.zeros(0, np.int64), *(np.argmax(part @ weights, axis=1) for part in parts)])
+        del found
+    _, joint = count()
+
+    sizes, distinct = np.bincount(classes, counts, n_classes).astype(np.int64), np.bincount(classes, minlength=n_classes)
+    known = others.select("word", F.size("before").cast("long").alias("n"), "class")
+    totals = known.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    np.add.at(sizes, totals["class"].to_numpy(), totals["n"].to_numpy())
+    np.add.at(distinct, totals["class"].to_numpy(), totals["words"].to_numpy())
+    model = build_model(joint, sizes, distinct)
+
+    looked_up = texts.mapInArrow(_look_up, "row long, at long, word long").join(known.hint("merge"), "word")
+    looked_up = looked_up.groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
+    found = texts.join(looked_up.hint("merge"), "row", "left").select(
+        "doc_id", "held_out", "places", "others", *(F.col(f"found.{name}").alias(name) for name in ("at", "n", "class"))
+    )
+    return found.mapInArrow(_score(counts, classes, model), _SCORED)

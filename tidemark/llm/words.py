@@ -97,10 +97,10 @@ def _hash_piece(data: np.ndarray, rows: np.ndarray, table: np.ndarray) -> tuple[
     return mix(hashes), np.diff(np.searchsorted(starts, rows))
 
 
-def slices(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Batches with a ``text`` column, cut to about ``n_bytes`` of text; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], n_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Batches cut to about ``n_bytes`` in a column of texts or bytes; a longer value stands alone."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         sizes, at = np.cumsum(sizes, dtype=np.int64), 0
         while at < batch.num_rows:
             done = sizes[at - 1] if at else 0
