@@ -46,6 +46,11 @@ def test_every_word_is_history(spark):
     assert sum(r.score - r.base_score for r in found) > 0.2 * sum(r.n_tokens for r in found)
 
 
+def test_words_outside_the_table_count_the_same(spark):
+    table = _alternating(spark)
+    assert _scores(table, table_words=10) == pytest.approx(_scores(table, table_words=1000))
+
+
 def test_classes_follow_the_grammar():
     """Words that alternate between two kinds end up in two classes."""
     bigrams = np.zeros((20, 20), np.int64)
