@@ -40,6 +40,12 @@ def _scores(docs, **settings) -> list[float]:
     return [row.score for row in class_lm.score_texts(docs, core_words=4, n_classes=3, **settings).orderBy("doc_id").collect()]
 
 
+def test_classes_rest_on_all_occurrences(spark):
+    """However the texts are dealt to tasks."""
+    table = _alternating(spark)
+    assert _scores(table.coalesce(1)) == pytest.approx(_scores(table.repartition(5)))
+
+
 def test_every_word_is_history(spark):
     """The previous word tells the kind of the next one, which halves the choice, though few words are in the core."""
     found = class_lm.score_texts(_alternating(spark), core_words=4, n_classes=3).where("held_out").collect()
