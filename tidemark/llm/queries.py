@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, class_lm, exact, mixing, quality, repeats, sharding, simhash, unigram, weighted_sampling
+from tidemark.llm import benchmark_overlap, bpe, class_lm, exact, mixing, quality, repeats, sharding, simhash, unigram, weighted_sampling
 from tidemark.sources.tables import load
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -86,3 +86,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words of the benchmark, and in which items."""
+    found = benchmark_overlap.find_passages(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -7,6 +7,7 @@ bytes, read off prefix sums of the whole column, and then mixed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,16 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 _BASE = 0x5851F42D4C957F2D
-_SPACES = np.zeros(256, dtype=bool)
-_SPACES[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def byte_set(*values: int) -> np.ndarray:
+    """The given bytes as a table that says for each of the 256 whether it is among them."""
+    table = np.zeros(256, dtype=bool)
+    table[[*values]] = True
+    return table
+
+
+_SPACES = byte_set(0x20, *range(0x09, 0x0E))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -77,10 +86,50 @@ def _pieces(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
+@dataclass
+class Words:
+    """The words of some rows of a column of texts."""
+
+    #: The first of these rows.
+    row: int
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    #: The first word of each row, and the number of words.
+    firsts: np.ndarray
+
+
+def split_words(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
+    """Runs of bytes other than ``separators``, with A-Z hashed as a-z, about ``PIECE_BYTES`` at a time."""
+    data, offsets = text_bytes(texts)
+    for first, last in _pieces(offsets):
+        piece, rows = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        starts, ends = word_spans(piece, rows, separators)
+        hashes = hash_spans(piece, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+        yield Words(first, piece, starts, ends, hashes, np.searchsorted(starts, rows))
+
+
+def shingle_hashes(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """One hash for the ``n_words`` words from each position on, also across the ends of rows."""
+    found = hashes[: max(0, len(hashes) - n_words + 1)]
+    for i in range(1, n_words):
+        found = mix(found * np.uint64(_BASE) + hashes[i : i + len(found)])
+    return found
+
+
 def _hash_piece(data: np.ndarray, rows: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(rows) - 1, np.int64)
-    inside = ~_SPACES[data]
+    starts, ends = word_spans(data, rows, _SPACES)
+    return hash_spans(data, starts, ends, table), np.diff(np.searchsorted(starts, rows))
+
+
+def word_spans(data: np.ndarray, rows: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some bytes start and end; ``rows`` are the offsets at which texts start, and the end."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    inside = ~separators[data]
     new_row = np.zeros(len(data) + 1, dtype=bool)
     new_row[rows] = True
     before = np.empty(len(data), dtype=bool)
@@ -90,11 +139,15 @@ def _hash_piece(data: np.ndarray, rows: np.ndarray, table: np.ndarray) -> tuple[
     after = np.empty(len(data), dtype=bool)
     after[-1] = True
     np.logical_or(~inside[1:], new_row[1:-1], out=after[:-1])
-    ends = np.flatnonzero(inside & after) + 1
+    return starts, np.flatnonzero(inside & after) + 1
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = _FOLDED) -> np.ndarray:
+    """The hashes of words given by their spans; the usual table reads A-Z as a-z."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(table[data] * powers(_BASE, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 2**64), len(data) + 1)[starts]
-    return mix(hashes), np.diff(np.searchsorted(starts, rows))
+    return mix(hashes)
 
 
 def slices(batches: Iterator[pa.RecordBatch], n_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
