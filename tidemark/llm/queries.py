@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmark_overlap, bpe, class_lm, exact, mixing, quality, repeats, sharding, simhash, unigram, weighted_sampling
+from tidemark.llm import benchmark_overlap, bpe, class_lm, collocations, exact, mixing, quality, repeats, sharding, simhash, unigram, weighted_sampling
 from tidemark.sources.tables import load
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -95,3 +95,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language of the documents."""
+    return collocations.find_collocations(load(spark, tables_dir, "documents"))

@@ -110,12 +110,18 @@ def split_words(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
         yield Words(first, piece, starts, ends, hashes, np.searchsorted(starts, rows))
 
 
+def joined_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each run of words, given as the hashes of all first words, all second words and so on."""
+    found = words[0]
+    for following in words[1:]:
+        found = mix(found * np.uint64(_BASE) + following)
+    return found
+
+
 def shingle_hashes(hashes: np.ndarray, n_words: int) -> np.ndarray:
     """One hash for the ``n_words`` words from each position on, also across the ends of rows."""
-    found = hashes[: max(0, len(hashes) - n_words + 1)]
-    for i in range(1, n_words):
-        found = mix(found * np.uint64(_BASE) + hashes[i : i + len(found)])
-    return found
+    total = max(0, len(hashes) - n_words + 1)
+    return joined_hashes([hashes[i : i + total] for i in range(n_words)])
 
 
 def _hash_piece(data: np.ndarray, rows: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
