@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmark_overlap, bpe, class_lm, collocations, exact, mixing, quality, repeats, sharding, simhash, unigram, weighted_sampling
+from tidemark.llm import benchmark_overlap, bpe, class_lm, collocations, exact, hard_negatives, mixing, quality, repeats, sharding, simhash, unigram, weighted_sampling
 from tidemark.sources.tables import load
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -100,3 +100,11 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest collocations of every language of the documents."""
     return collocations.find_collocations(load(spark, tables_dir, "documents"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh vector takes the next label, as a stand-in for wrong labels."""
+    vectors, vec_id = load(spark, tables_dir, "embeddings"), F.col("vec_id")
+    label = F.when(vec_id % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector, anchor = F.col("embedding").alias("vector"), (vec_id % 100 == 0).alias("anchor")
+    return hard_negatives.mine(vectors.select(vec_id.alias("id"), label.alias("label"), vector, anchor))
