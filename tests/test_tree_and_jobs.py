@@ -65,17 +65,60 @@ def test_inspect_and_read_tree(spark, scratch_dir):
     assert rows.where(F.col("var0").isNotNull()).count() == 0
 
 
-def test_a_damaged_page_fails_the_read_and_a_bad_footer_is_reported(spark, scratch_dir):
-    root = _tree(scratch_dir)
-    summary = jobs.run_gap_detection(spark, root, os.path.join(scratch_dir, "GAPS"), 1, skip_bad_files=True)
-    assert summary.skipped_files == ["DATA/date=20221001/bad.parquet"]
-    path = os.path.join(root, "date=20221001", "file_01.parquet")
+def _damage(path: str) -> None:
+    """Made-up damage to the data behind a good footer."""
     with open(path, "r+b") as fh:
-        # Made-up damage to the data behind a good footer.
         fh.seek(4)
         fh.write(b"\xff" * 40)
+
+
+def test_bad_files_fail_the_read_or_are_left_out_whole(spark, scratch_dir):
+    root = _tree(scratch_dir)
+    os.remove(os.path.join(root, "date=20221001", "bad.parquet"))
+    _damage(os.path.join(root, "date=20221001", "file_01.parquet"))
     with pytest.raises(Exception):
-        tree.read_tree(spark, root, skip_bad_files=True).collect()
+        tree.read_tree(spark, root).collect()
+    scan = tree.open_tree(spark, root, skip_bad_files=True)
+    assert scan.skipped == ["DATA/date=20221001/file_01.parquet"]
+    assert {r["file"] for r in scan.rows.collect()} == {"DATA/date=20221001/file_02.parquet", f"{FOLDER}/file 03.parquet"}
+    assert scan.rows.count() == 8
+
+
+def test_damage_in_any_row_group_is_found(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "DATA", "rec.parquet")
+    os.makedirs(os.path.dirname(path))
+    times = pa.table({"Time": pa.array([t("00:00:00") + dt.timedelta(seconds=i) for i in range(900)], pa.timestamp("us")), "x": [0.5] * 900})
+    pq.write_table(times, path, row_group_size=300, compression="none", use_dictionary=False)
+    assert not any(tree._is_damaged(f"file:{path}", group, ["Time"]) for group in range(3))
+    at = pq.read_metadata(path).row_group(2).column(0).data_page_offset
+    with open(path, "r+b") as fh:
+        # Made-up damage to the last row group.
+        fh.seek(at)
+        fh.write(b"\xff" * 40)
+    assert [tree._is_damaged(f"file:{path}", group, ["Time", "gone"]) for group in range(3)] == [False, False, True]
+    assert not tree._is_damaged(f"file:{path}", 2, ["x"])
+    assert tree.open_tree(spark, os.path.dirname(path), skip_bad_files=True).skipped == ["DATA/rec.parquet"]
+
+
+def test_only_paths_of_bad_files_reach_the_driver(spark, scratch_dir, monkeypatch):
+    root, collected, collect = _tree(scratch_dir), [], type(spark.range(1)).collect
+    monkeypatch.setattr(type(spark.range(1)), "collect", lambda df: collected.append(rows := collect(df)) or rows)
+    rows = tree.read_tree(spark, root, skip_bad_files=True)
+    monkeypatch.undo()
+    assert [r["file"] for found in collected for r in found if "file" in r] == ["DATA/date=20221001/bad.parquet"]
+    assert rows.count() == 12
+
+
+def test_every_file_gets_an_outcome(spark, scratch_dir):
+    root = _tree(scratch_dir)
+    pq.write_table(pa.table({"other": [1.0]}), os.path.join(root, "date=20221001", "no_time.parquet"))
+    _damage(os.path.join(root, "date=20221001", "file_01.parquet"))
+    summary = jobs.run_gap_detection(spark, root, os.path.join(scratch_dir, "GAPS"), 1, start=t("00:47:40"), skip_bad_files=True)
+    assert {r["file"].rsplit("/", 1)[1]: (r["outcome"], r["n_gaps"]) for r in summary.files.collect()} == {
+        "file_01.parquet": ("skipped", None), "file_02.parquet": ("searched", 1), "file 03.parquet": ("searched", 1),
+        "empty.parquet": ("no_new_data", None), "bad.parquet": ("skipped", None), "no_time.parquet": ("skipped", None),
+    }
+    assert {f for f, _, _ in _stored(spark, os.path.join(scratch_dir, "GAPS"))} == {"DATA/date=20221001/file_02.parquet", f"{FOLDER}/file 03.parquet"}
 
 
 def test_errors_of_the_store_are_raised(scratch_dir):
@@ -85,6 +128,21 @@ def test_errors_of_the_store_are_raised(scratch_dir):
         tree._footer("unknownstore://bucket/file.parquet")
 
 
+def test_errors_of_the_store_are_not_taken_for_damage(scratch_dir, monkeypatch):
+    """The made-up store breaks off while pages are read."""
+    _write(scratch_dir, "rec.parquet", [t("00:00:00")])
+
+    def breaks_off(self, size=-1):
+        if self.handle.tell() < 10:
+            self.error = ConnectionError("made-up")
+            raise self.error
+        return self.handle.read(size)
+
+    monkeypatch.setattr(tree._Watched, "read", breaks_off)
+    with pytest.raises(ConnectionError):
+        tree._is_damaged(f"file:{scratch_dir}/rec.parquet", 0, ["Time"])
+
+
 def test_a_tree_of_one_kind_is_read_by_its_root(spark, scratch_dir):
     for name in ("a b+c", "d"):
         _write(scratch_dir, f"DATA/date=20221001/{name}/rec.parquet", [t("00:00:01.0000019")], "ns", {"var0": [1.0]})
@@ -133,8 +191,7 @@ def test_hourly_reports_and_json_arrays(spark, scratch_dir):
     jobs.update_gap_reports(spark, rows, target, min_gap_seconds=1.5, split_by="hour")
     assert os.path.isdir(os.path.join(target, "date=20221001", "hour=23"))
     arrays = os.path.join(scratch_dir, "ARRAYS")
-    from tidemark.operators import gaps as gp
-    reports.write_json_arrays(spark, gp.find_gaps(rows, 1.5), arrays)
+    jobs.update_gap_reports(spark, rows, arrays, 1.5, layout="array")
     with open(os.path.join(arrays, "date=20221001", "20221001_000000.json"), encoding="utf-8") as fh:
         assert json.load(fh) == [{"file": "midnight", "init_gap": "2022-10-01 23:59:58", "end_gap": "2022-10-02 00:00:03"}]
     back = reports.read_reports(spark, arrays, layout="array").collect()
@@ -229,7 +286,8 @@ def test_json_array_files_round_trip_many_days(spark, scratch_dir):
 
     found = gap_detection.detect_gaps(spark, data_dir("sf0.01"))
     target = os.path.join(scratch_dir, "ARRAYS")
-    reports.write_json_arrays(spark, found, target)
+    named = reports.array_file(F.col("date"), F.col("init_gap"), "day")
+    reports.write_json_arrays(found.withColumn("report_file", named), target)
     expected = {r["date"]: json.loads(r["report"]) for r in reports.as_json_arrays(found).collect()}
     assert sorted(p for p in os.listdir(target) if p.startswith("date=")) == sorted(f"date={d}" for d in expected)
     for day, objects in expected.items():

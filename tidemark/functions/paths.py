@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def scanned_path() -> Column:
+    """The path of the file that a scanned row comes from; ``_metadata.file_path`` is its percent-encoded form."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def segments(path: Column) -> Column:
     return F.split(path, "/")
 

@@ -40,9 +40,13 @@ def ntz(value: dt.datetime) -> Column:
     return F.timestamp_add("MICROSECOND", F.lit(micros), _epoch())
 
 
-def from_nanos(name: str) -> Column:
-    """NTZ timestamp of a column of nanoseconds since the epoch, floored to microseconds (also before 1970)."""
-    return F.timestamp_add("MICROSECOND", F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000"), _epoch())
+def from_number(name: str, unit: Column) -> Column:
+    """NTZ timestamp of a column of whole nano-, micro- or milliseconds (``ns``, ``us``, ``ms``) since the epoch.
+
+    Nanoseconds are floored to microseconds, also before 1970.
+    """
+    micros = F.when(unit == "ns", F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000")).when(unit == "ms", F.col(name) * 1000)
+    return F.timestamp_add("MICROSECOND", micros.otherwise(F.col(name)), _epoch())
 
 
 def epoch_micros(ts: Column) -> Column:

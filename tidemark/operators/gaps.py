@@ -161,7 +161,13 @@ def find_gaps(
     every step is at least one second. Series are admitted by their buckets, so that the
     samples are read and grouped once.
     """
-    buckets = second_buckets(samples, keys, time_col)
+    return find_gaps_in(second_buckets(samples, keys, time_col), min_gap_seconds, start, keys, split_by)
+
+
+def find_gaps_in(
+    buckets: DataFrame, min_gap_seconds: float, start: Column | None = None, keys: Sequence[str] = ("file",), split_by: str | None = "day"
+) -> DataFrame:
+    """:func:`find_gaps` on the output of :func:`second_buckets`."""
     if start is not None:
         late = series_extent(buckets, keys).where(F.col("last") >= tc.floor_seconds(start))
         buckets = buckets.join(late.select(*keys), list(keys))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import timecols as tc
 from tidemark.operators import downsample as ds
 from tidemark.operators import gaps as gp
-from tidemark.sources import long_table, pending, reports, tree
+from tidemark.sources import long_table, named_files, pending, reports, tree
 from tidemark.sources.staging import stage
 
 GAP_START = dt.datetime(2000, 1, 1)
@@ -29,12 +29,16 @@ DOWNSAMPLE_START = dt.datetime(2022, 10, 1)
 
 @dataclass
 class RunSummary:
-    """What a job run did: its resume point(s), new rows computed, the partitions they touched and unreadable files left out."""
+    """What a job run did: its resume point(s), new rows computed, the partitions or files they touched and bad files left out.
+
+    ``files`` tells the outcome for each input file where the job read a recorder tree for gaps.
+    """
 
     resume_from: object = None
     rows_written: int = 0
     partitions: list = field(default_factory=list)
     skipped_files: list[str] = field(default_factory=list)
+    files: DataFrame | None = None
 
 
 def update_gap_reports(
@@ -47,6 +51,7 @@ def update_gap_reports(
     resume: bool = True,
     keys: Sequence[str] = ("file",),
     time_col: str = "Time",
+    layout: str = "lines",
 ) -> RunSummary:
     """Detect gaps and merge them into the JSON reports under ``target``.
 
@@ -59,43 +64,62 @@ def update_gap_reports(
     placed by its own gap start; a record placed into a bucket the run did not
     touch joins that bucket's stored records. Other buckets stay as they were.
     Nothing is written when no gaps are found.
+
+    With ``layout="array"`` every bucket is one file with a JSON array, as
+    ``sources.reports`` describes, and stored records stay in the file that holds them.
     """
-    keys = list(keys)
-    bucket_cols = reports.partition_columns(split_by)
+    return _merge_gaps(spark, gp.second_buckets(samples, keys, time_col), target, min_gap_seconds, split_by, start, resume, list(keys), layout)
+
+
+def _merge_gaps(
+    spark: SparkSession, seconds: DataFrame, target: str, min_gap_seconds: float, split_by: str, start: dt.datetime, resume: bool,
+    keys: list[str], layout: str,
+) -> RunSummary:
+    """:func:`update_gap_reports` on the observed seconds of each series."""
+    reports.check_layout(layout)
     pending.finish(spark, target, lambda rows: reports.write_reports(rows, target, "hour" if "hour" in rows.columns else "day"))
-    history = reports.read_reports(spark, target, split_by)
+    named_files.finish(spark, target)
+    history = reports.read_reports(spark, target, split_by, layout)
     point = start
     if resume and history is not None:
         latest = history.agg(F.max("init_gap")).first()[0]
         if latest is not None and latest > point:
             point = latest
-    found = stage(gp.find_gaps(samples, min_gap_seconds, tc.ntz(point), keys, time_col, split_by))
+    found = gp.find_gaps_in(seconds, min_gap_seconds, tc.ntz(point), keys, split_by)
+    bucket_cols = reports.partition_columns(split_by)
+    if layout == "array":
+        bucket_cols = ["report_file"]
+        found = found.withColumn("report_file", reports.array_file(F.col("date"), F.col("init_gap"), split_by))
+    found = stage(found.select(*keys, "init_gap", "end_gap", *bucket_cols))
     n_new = found.count()
     if n_new == 0:
         return RunSummary(resume_from=point)
     touched = found.select(*bucket_cols).distinct()
     parts = sorted(tuple(r) for r in touched.collect())
-    if history is None:
-        merged = found
+    if layout == "array":
+        if history is not None:
+            found = found.unionByName(history.join(touched, bucket_cols, "left_semi").select(found.columns)).distinct()
+        reports.write_json_arrays(found, target)
     else:
-        own = [tc.day_key(F.col("init_gap"))]
-        if split_by == "hour":
-            own.append(tc.hour_key(F.col("init_gap")))
-        stored_in_touched = history.join(touched, bucket_cols, "left_semi")
-        # Records with an unparsable start stay in the bucket they were stored under.
-        placed = stored_in_touched.select(
-            *keys, "init_gap", "end_gap",
-            *[F.coalesce(expr, F.col(name)).alias(name) for expr, name in zip(own, bucket_cols)],
-        )
-        fresh = found.unionByName(placed).distinct()
-        landing = fresh.select(*bucket_cols).distinct().join(touched, bucket_cols, "left_anti")
-        kept = history.join(landing, bucket_cols, "left_semi")
-        merged = fresh.unionByName(kept.select(*keys, "init_gap", "end_gap", *bucket_cols)).distinct()
-    with pending.prepared(merged, target) as content:
-        reports.write_reports(content, target, split_by)
+        with pending.prepared(found if history is None else _placed(found, history, touched, keys, bucket_cols), target) as content:
+            reports.write_reports(content, target, split_by)
     return RunSummary(resume_from=point, rows_written=n_new, partitions=parts)
 
 
+def _placed(found: DataFrame, history: DataFrame, touched: DataFrame, keys: list[str], bucket_cols: list[str]) -> DataFrame:
+    """The whole content of all folders that new gaps, or stored records placed by their own start, fall into."""
+    own = [tc.day_key(F.col("init_gap")), tc.hour_key(F.col("init_gap"))]
+    stored_in_touched = history.join(touched, bucket_cols, "left_semi")
+    # Records with an unparsable start stay in the bucket they were stored under.
+    placed = stored_in_touched.select(
+        *keys, "init_gap", "end_gap", *[F.coalesce(expr, F.col(name)).alias(name) for expr, name in zip(own, bucket_cols)]
+    )
+    fresh = found.unionByName(placed).distinct()
+    landing = fresh.select(*bucket_cols).distinct().join(touched, bucket_cols, "left_anti")
+    kept = history.join(landing, bucket_cols, "left_semi")
+    return fresh.unionByName(kept.select(*keys, "init_gap", "end_gap", *bucket_cols)).distinct()
+
+
 def update_long_table(
     spark: SparkSession,
     samples: DataFrame,
@@ -167,11 +191,29 @@ def run_gap_detection(
     start: dt.datetime = GAP_START,
     resume: bool = True,
     skip_bad_files: bool = False,
+    layout: str = "lines",
 ) -> RunSummary:
-    """Gap detection from a recorder tree to JSON reports: reads only the time column and each row's file."""
-    rows = tree.read_tree(spark, source, ["Time"], skip_bad_files=skip_bad_files)
-    skipped = tree.unreadable_files(spark, source) if skip_bad_files else []
-    return replace(update_gap_reports(spark, rows, target, min_gap_seconds, split_by, start, resume), skipped_files=skipped)
+    """Gap detection from a recorder tree to JSON reports: reads only the time column and each row's file.
+
+    The summary's ``files`` has ``file, outcome, n_gaps`` for every ``*.parquet`` file: ``searched`` with the number
+    of its gaps, ``no_new_data`` when it has no row at or after the start of the run, and ``skipped`` when it is bad or
+    has no time column.
+    """
+    scan = tree.open_tree(spark, source, ["Time"], skip_bad_files=skip_bad_files)
+    seconds = stage(gp.second_buckets(scan.rows, ["file"]))
+    summary = _merge_gaps(spark, seconds, target, min_gap_seconds, split_by, start, resume, ["file"], layout)
+    outcomes = file_outcomes(scan.files, seconds, min_gap_seconds, summary.resume_from)
+    return replace(summary, skipped_files=scan.skipped, files=outcomes)
+
+
+def file_outcomes(files: DataFrame, seconds: DataFrame, min_gap_seconds: float, start: dt.datetime) -> DataFrame:
+    """What a gap run from ``start`` did with each inspected file."""
+    usable = F.col("status").isin("data", "empty") & F.array_contains("columns", "Time")
+    outcome = (
+        F.when(~usable, "skipped").when(F.col("last") >= tc.floor_seconds(tc.ntz(start)), "searched").otherwise("no_new_data")
+    )
+    found = files.where("status <> 'ignored'").join(gp.gap_summary(seconds, ["file"], min_gap_seconds), "file", "left")
+    return found.select("file", outcome.alias("outcome"), F.when(outcome == "searched", F.col("n_gaps")).alias("n_gaps"))
 
 
 def run_downsampling(
@@ -183,8 +225,11 @@ def run_downsampling(
     time_col: str = "Time",
     resume: bool = True,
     skip_bad_files: bool = False,
+    pattern: str = "",
 ) -> RunSummary:
-    """Downsampling from a recorder tree to the long table: reads only the time column and ``signals``."""
-    rows = tree.read_tree(spark, source, [time_col, *signals], skip_bad_files=skip_bad_files, time_col=time_col)
-    skipped = tree.unreadable_files(spark, source) if skip_bad_files else []
-    return replace(update_long_table(spark, rows, target, signals, start, time_col, resume), skipped_files=skipped)
+    """Downsampling from a recorder tree to the long table: reads only the time column and ``signals``.
+
+    ``pattern``, a path with wildcards below ``source``, chooses some of the files.
+    """
+    scan = tree.open_tree(spark, source, [time_col, *signals], skip_bad_files=skip_bad_files, time_col=time_col, pattern=pattern)
+    return replace(update_long_table(spark, scan.rows, target, signals, start, time_col, resume), skipped_files=scan.skipped)

@@ -39,7 +39,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """The folders right below ``path`` whose names start with ``prefix``, in order; none where ``path`` is missing."""
+    """The files and folders right below ``path`` whose names start with ``prefix``, in order; none where ``path`` is missing."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -58,19 +58,13 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def rename_single_part(spark: SparkSession, folder: str, name: str) -> None:
-    """Give the one data file Spark just wrote into ``folder`` a fixed ``name``.
-
-    The folder was replaced as a whole by the write, so no older file of that name remains.
-    """
-    fs, hfolder = _fs(spark, folder)
-    jvm = spark.sparkContext._jvm
-    parts = [s.getPath() for s in fs.listStatus(hfolder) if s.isFile() and s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one data file in {folder}, found {len(parts)}")
-    target = jvm.org.apache.hadoop.fs.Path(hfolder, name)
-    if fs.exists(target):
-        raise RuntimeError(f"{target} already exists")
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not rename {parts[0]} to {target}")
-
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file; one that has the new name already is replaced, in one step where the store can."""
+    fs, target_path = _fs(spark, target)
+    fs.mkdirs(target_path.getParent())
+    context, gateway = spark.sparkContext, spark.sparkContext._gateway
+    option = getattr(context._jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    files = context._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(context._jvm.org.apache.hadoop.fs.Path(source)), fs.makeQualified(target_path), options)

@@ -1,18 +1,19 @@
 """Gap reports on storage: JSON records under ``date=<yyyyMMdd>`` (and ``hour=<HH>``) folders.
 
 The default layout is JSON Lines, one record per line, which Spark writes and
-reads in parallel. The array layout, one indented JSON array per day as earlier
-reports were stored, is available for compatibility; a whole day then becomes one
-value, so it is meant for reading old reports and for small outputs.
+reads in parallel. In the array layout, every day or hour is one file that holds a
+JSON array, ``date=<yyyyMMdd>/<yyyyMMdd>_<HH>0000.json``, for readers that expect
+whole JSON documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import timecols as tc
-from tidemark.sources import fs
+from tidemark.functions.paths import scanned_path
+from tidemark.sources import fs, named_files
 
 RECORD_FIELDS = "file string, init_gap string, end_gap string"
 
@@ -36,21 +37,37 @@ def parse(records: DataFrame) -> DataFrame:
     )
 
 
+def check_layout(layout: str) -> None:
+    if layout not in ("lines", "array"):
+        raise ValueError(f"layout must be 'lines' or 'array', not {layout!r}")
+
+
 def read_reports(spark: SparkSession, root: str, split_by: str = "day", layout: str = "lines") -> DataFrame | None:
     """Read stored reports with a fixed schema, never inferred; ``None`` when ``root`` is missing or empty.
 
-    Partition folders give ``date`` (and ``hour``) as strings. Unreadable files fail the read.
+    Partition folders give ``date`` (and ``hour``) as strings. In the array layout there is
+    no folder for the hour; there ``report_file`` names the file of each record, below
+    ``root``. Unreadable files fail the read.
     """
+    check_layout(layout)
     if not fs.has_data(spark, root):
         return None
-    keys = partition_columns(split_by)
+    keys = ["date"] if layout == "array" else partition_columns(split_by)
     schema = RECORD_FIELDS + "".join(f", {k} string" for k in keys)
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
-    if layout == "array":
-        reader = reader.option("multiLine", True)
-    elif layout != "lines":
-        raise ValueError(f"layout must be 'lines' or 'array', not {layout!r}")
-    return parse(reader.json(root))
+    if layout == "lines":
+        return parse(reader.json(root))
+    stored = reader.option("multiLine", True).json(root)
+    return parse(stored.select("*", F.substring_index(scanned_path(), "/", -2).alias("report_file")))
+
+
+def array_file(date: Column, init_gap: Column, split_by: str) -> Column:
+    """The file of the array layout for a gap stored under ``date``: ``date=<date>/<yyyyMMdd>_<HH>0000.json``.
+
+    The name holds the day of the gap's start and, for hourly reports, its hour.
+    """
+    hour = tc.hour_key(init_gap) if split_by == "hour" else F.lit("00")
+    return F.concat(F.lit("date="), date, F.lit("/"), tc.day_key(init_gap), F.lit("_"), hour, F.lit("0000.json"))
 
 
 def _records(gaps: DataFrame, split_by: str) -> DataFrame:
@@ -104,42 +121,11 @@ def as_json_arrays(gaps: DataFrame) -> DataFrame:
     return grouped.select("date", "n_gaps", F.to_json(objects).alias("report"))
 
 
-def write_json_arrays(spark: SparkSession, gaps: DataFrame, root: str) -> None:
-    """Write the array layout: ``date=<d>/<d>_000000.json``, one JSON array per day folder touched.
+def write_json_arrays(gaps: DataFrame, root: str) -> None:
+    """Write the array layout: every ``report_file`` named in ``gaps`` gets exactly the records given for it.
 
-    A day's records are streamed into its file in order rather than built as one
-    value: the file is written as text lines, an opening ``[``, one object per gap
-    (ordered by gap start, then file, each after a comma except the first) and a
-    closing ``]``. Lines are clustered by day and sorted within each task, which
-    spills to disk when a day is large.
+    Records are ordered by gap start, then file. Other files stay as they are.
     """
-    records = gaps.select(
-        "date", "init_gap", "file",
-        F.to_json(F.struct("file", tc.render(F.col("init_gap")).alias("init_gap"),
-                           tc.render(F.col("end_gap")).alias("end_gap"))).alias("obj"),
-    )
-    firsts = records.groupBy("date").agg(F.min(F.struct("init_gap", "file")).alias("first"))
-    body = records.join(firsts, "date").select(
-        "date", F.lit(1).alias("part"), "init_gap", "file",
-        F.when(F.struct("init_gap", "file") == F.col("first"), F.col("obj"))
-        .otherwise(F.concat(F.lit(","), F.col("obj"))).alias("value"),
-    )
-    edges = firsts.select("date").select(
-        "date", F.explode(F.array(
-            F.struct(F.lit(0).alias("part"), F.lit("[").alias("value")),
-            F.struct(F.lit(2).alias("part"), F.lit("]").alias("value")),
-        )).alias("e"),
-    ).select("date", "e.part", F.lit(None).cast("timestamp_ntz").alias("init_gap"),
-             F.lit(None).cast("string").alias("file"), "e.value")
-    # Hashed, since Spark leaves out a repartition by a column that the join seems to have dealt by already.
-    lines = body.unionByName(edges).repartition(F.xxhash64("date")).sortWithinPartitions("date", "part", "init_gap", "file")
-    days = [r["date"] for r in firsts.select("date").collect()]
-    (
-        lines.select("value", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .text(root)
-    )
-    for day in days:
-        fs.rename_single_part(spark, f"{root.rstrip('/')}/date={day}", f"{day}_000000.json")
+    record = F.struct("file", tc.render(F.col("init_gap")).alias("init_gap"), tc.render(F.col("end_gap")).alias("end_gap"))
+    records = gaps.select(F.col("report_file").alias("path"), "init_gap", "file", "end_gap", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
+    named_files.replace_json_arrays(records, root, ["init_gap", "file", "end_gap"])
