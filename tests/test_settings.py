@@ -12,6 +12,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tidemark import SIGNALS
+from tidemark.functions import paths
 from tidemark.plans import settings as st
 from tidemark.sources import long_table, reports
 
@@ -169,3 +170,32 @@ def test_downsample_settings_runs_match_sql_per_setting(spark):
             assert got.count() == 0
             continue
         assert_same(got, duck(_means_sql(list(dict.fromkeys(listed)), start), folder))
+
+
+def _recordings(spark, folder, files):
+    for path, value in files.items():
+        rows = spark.createDataFrame([(dt.datetime(2022, 10, 1, 12), value)], "Time timestamp_ntz, var0 double")
+        os.makedirs(os.path.dirname(f"{folder}/{path}"), exist_ok=True)
+        pq.write_table(rows.toArrow(), f"{folder}/{path}")
+
+
+def _downsample_setting(spark, rows):
+    columns = "setting_id long, input_data_path string, output_data_path string, start_reading_date string, time_column string, signals_to_include array<string>"
+    return spark.createDataFrame([(i, source, target, "20221001", "Time", ["var0"]) for i, source, target in rows], columns)
+
+
+def test_each_setting_reads_its_own_files(spark, scratch_dir):
+    """Folder names that differ in case or depth, or that look like patterns."""
+    folders = {"unit_1": 1.0, "Unit_1": 2.0, "x/unit_1": 4.0, "unit_[1]": 8.0, "unit_*": 16.0, "a {b,c}\\?": 32.0}
+    _recordings(spark, scratch_dir, {f"DATA/date=2022100{day}/{name}/r.parquet": v * day for name, v in folders.items() for day in (1, 3)})
+    rows = [(i, f"DATA/date=*/{paths.without_wildcards(name)}/*.parquet", f"out/{i}") for i, name in enumerate(folders)]
+    done = st.run_downsample_trees(spark, _downsample_setting(spark, [*rows, (9, "DATA", "all")]), scratch_dir, scratch_dir)
+    assert set(done) == {*range(len(folders)), 9} and all(s.rows_written == 1 for s in done.values())
+    means = [long_table.read_long(spark, f"{scratch_dir}/out/{i}").first()["Value"] for i in range(len(folders))]
+    assert means == [2 * v for v in folders.values()]
+    assert long_table.read_long(spark, f"{scratch_dir}/all").first()["Value"] == pytest.approx(21)
+
+
+def test_settings_with_one_output_path_are_refused(spark, scratch_dir):
+    with pytest.raises(ValueError):
+        st.run_downsample_trees(spark, _downsample_setting(spark, [(1, "a", "out"), (2, "b", "./out")]), scratch_dir, scratch_dir)

@@ -91,8 +91,8 @@ def test_hourly_array_reports_resume_and_survive_a_stop(spark, tmp_path, monkeyp
 
 
 def test_output_paths_stay_below_their_root():
-    assert settings.resolve_output("s3://bucket/out", "./GAPS/") == "s3://bucket/out/GAPS"
-    assert settings.resolve_output("/data/out/", "a/../b") == "/data/out/b"
+    assert settings.resolve_path("s3://bucket/out", "./GAPS/") == "s3://bucket/out/GAPS"
+    assert settings.resolve_path("/data/out/", "a/../b") == "/data/out/b"
     for path in ("/elsewhere", "../up", "a/../../up", "s3://other/x"):
         with pytest.raises(ValueError):
-            settings.resolve_output("/data/out", path)
+            settings.resolve_path("/data/out", path)

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WILDCARDS = re.compile(r"[\\*?\[\]{}]")
+
+
+def without_wildcards(path: str) -> str:
+    """A pattern that matches exactly ``path``."""
+    return WILDCARDS.sub(r"\\\g<0>", path)
+
+
+def split_pattern(path: str) -> tuple[str, str]:
+    """The folders of ``path`` before the first one with a wildcard, and the rest."""
+    parts = path.split("/")
+    fixed = next((i for i, part in enumerate(parts) if WILDCARDS.search(part)), len(parts))
+    return "/".join(parts[:fixed]), "/".join(parts[fixed:])
+
+
 def scanned_path() -> Column:
     """The path of the file that a scanned row comes from; ``_metadata.file_path`` is its percent-encoded form."""
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))

@@ -1,23 +1,27 @@
 """Run settings as users write them: validation, and one job run per valid setting.
 
 Settings are configuration (a handful of rows), so the validated settings are
-collected to the driver to drive one write per setting. The data work of all runs
-is shared: seconds (for gaps) or per-second means (for downsampling) are computed
-once and staged, and each setting only filters them.
+collected to the driver to drive one write per setting. Runs over one table of samples
+share their data work: seconds (for gaps) or per-second means (for downsampling) are
+computed once and staged, and each setting only filters them. Runs over recorder trees
+read the files below their own input path and nothing else.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import SIGNALS
+from tidemark.functions import paths
 from tidemark.functions import timecols as tc
 from tidemark.operators import downsample as ds
 from tidemark.operators import gaps as gp
+from tidemark.plans import jobs
 from tidemark.sources import long_table, reports, tables
 from tidemark.sources.staging import stage
 
@@ -100,11 +104,11 @@ def check_downsample_settings(settings: DataFrame) -> DataFrame:
     )
 
 
-def resolve_output(root: str, path: str) -> str:
+def resolve_path(root: str, path: str) -> str:
     """``path`` below ``root``, which may be a folder of any store; a path that leads out of it is an error."""
     inside = posixpath.normpath(path)
     if inside.startswith(("/", "..")) or ":" in inside:
-        raise ValueError(f"output path {path!r} is not below the output root")
+        raise ValueError(f"path {path!r} is not below its root")
     return root if inside == "." else f"{root.rstrip('/')}/{inside}"
 
 
@@ -134,7 +138,7 @@ def run_gap_settings(
         )
         records = gp.gap_records(found, ["file"], r["split"])
         if output_root is not None:
-            reports.write_reports(records, resolve_output(output_root, r["output_data"]), r["split"])
+            reports.write_reports(records, resolve_path(output_root, r["output_data"]), r["split"])
         if r["split"] == "day":
             records = records.withColumn("hour", F.lit(None).cast("string"))
         runs.append(records.select(F.lit(r["setting_id"]).cast("long").alias("setting_id"), "*"))
@@ -183,7 +187,7 @@ def run_downsample_settings(
     for r in valid:
         rows = means.where(F.col("Signal").isin(list(r["signals"])) & (F.col("Time") >= tc.ntz(r["start"])))
         if output_root is not None:
-            long_table.write_long(rows, resolve_output(output_root, r["output_data_path"]))
+            long_table.write_long(rows, resolve_path(output_root, r["output_data_path"]))
         runs.append(rows.select(F.lit(r["setting_id"]).cast("long").alias("setting_id"), "Time", "Value", "Date", "Signal"))
     out = runs[0]
     for more in runs[1:]:
@@ -191,6 +195,32 @@ def run_downsample_settings(
     return out
 
 
+def run_downsample_trees(
+    spark: SparkSession, settings: DataFrame, input_root: str, output_root: str, at_once: int = 4, **options
+) -> dict[int, jobs.RunSummary]:
+    """Downsampling once per valid setting, over the recorder files of that setting alone.
+
+    A setting's ``input_data_path`` is a folder below ``input_root`` or a pattern with wildcards, such as
+    ``DATA/date=*/unit_03/*.parquet`` for one recorder on all days. Its means go to its ``output_data_path`` below
+    ``output_root``, where the run also resumes. Signals of different recorders are thus never averaged
+    together. ``at_once`` runs share the cluster; ``options`` go to ``jobs.run_downsampling``. Two settings must not
+    share an output path.
+    """
+    checked = check_downsample_settings(settings).join(settings.select("setting_id", "input_data_path", "output_data_path"), "setting_id")
+    _report_rejected(checked)
+    valid = checked.where("valid").orderBy("setting_id").collect()
+    targets = [resolve_path(output_root, r["output_data_path"]) for r in valid]
+    if len(set(targets)) < len(targets):
+        raise ValueError("settings share an output path")
+
+    def run(setting, target: str) -> jobs.RunSummary:
+        source, pattern = paths.split_pattern(resolve_path(input_root, setting["input_data_path"]))
+        return jobs.run_downsampling(spark, source, target, setting["signals"], setting["start"], pattern=pattern, **options)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip([r["setting_id"] for r in valid], pool.map(run, valid, targets)))
+
+
 def downsample_from_settings(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Downsampling once per valid ``downsample_settings`` row, rows tagged with the setting."""
     return run_downsample_settings(
