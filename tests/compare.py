@@ -9,7 +9,7 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ("signal_samples", "source_files", "gap_reports", "second_means", "gap_settings", "downsample_settings")
+TABLES = ("signal_samples", "source_files", "gap_reports", "second_means", "live_feed", "gap_settings", "downsample_settings")
 
 
 def duck(sql: str, tables_dir: str):
