@@ -134,6 +134,22 @@ def gap_summary(buckets: DataFrame, keys: Sequence[str], min_gap_seconds: float)
     )
 
 
+def seconds_before(points: DataFrame, buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to every point ``*keys, sec`` how many seconds its series has before it, and whether it has that second.
+
+    Adds ``n_before`` and ``observed``. Whole hours are counted by their size, in a window with one row
+    for each hour and point of a series; only the point's own hour is searched.
+    """
+    points = points.withColumn("bucket", tc.bucket_of(F.col("sec"), BUCKET_SECONDS))
+    hours = buckets.select(*keys, "bucket", F.size("secs").alias("n")).unionByName(points.select(*keys, "bucket", F.lit(0).alias("n")).distinct())
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*keys, "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_earlier")).distinct()
+    own = points.join(hours, [*keys, "bucket"]).join(buckets, [*keys, "bucket"], "left")
+    inside = F.coalesce(F.size(F.filter("secs", lambda s: s < F.col("sec"))), F.lit(0))
+    observed = F.coalesce(F.array_contains("secs", F.col("sec")), F.lit(False))
+    return own.select(*points.columns, (F.col("n_earlier") + inside).alias("n_before"), observed.alias("observed")).drop("bucket")
+
+
 def gap_records(found: DataFrame, keys: Sequence[str], split_by: str | None = "day") -> DataFrame:
     """Gaps as report records: ``*keys, init_gap, end_gap, date`` (plus ``hour`` for hourly splits)."""
     init_gap = tc.from_seconds(F.col("init"))
