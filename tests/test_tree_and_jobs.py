@@ -234,11 +234,12 @@ def test_quarantine_split_round_trips(spark, scratch_dir):
     from tidemark.plans import quality
 
     samples = spark.read.parquet(os.path.join(data_dir("odd"), "signal_samples.parquet"))
-    clean, held = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
-    quality.split_quarantine(samples, clean, held)
-    back = spark.read.parquet(clean).unionByName(spark.read.parquet(held).drop("reason"))
-    assert back.exceptAll(samples).count() == 0 and samples.exceptAll(back).count() == 0
-    assert spark.read.parquet(held).where("reason IS NULL").count() == 0
+    target = os.path.join(scratch_dir, "split")
+    quality.split_quarantine(samples, target)
+    clean, held = (spark.read.parquet(f"{target}/part={part}") for part in ("clean", "quarantined"))
+    back = clean.unionByName(held)
+    assert back.drop("reason").exceptAll(samples).count() == 0 and samples.exceptAll(back.drop("reason")).count() == 0
+    assert clean.where("reason IS NOT NULL").count() == held.where("reason IS NULL").count() == 0 < held.count()
 
 
 def test_unreadable_history_fails_and_empty_history_is_none(spark, scratch_dir):

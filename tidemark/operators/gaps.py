@@ -103,6 +103,25 @@ def series_extent(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def gap_lengths(buckets: DataFrame, keys: Sequence[str], min_gap_seconds: float) -> DataFrame:
+    """``lengths`` of the gaps that end in each bucket, with its ``first, last, seconds``; one small row for each bucket."""
+    n, threshold = F.size("secs"), F.lit(float(min_gap_seconds))
+    steps = F.zip_with(F.slice("secs", 1, n - 1), F.slice("secs", 2, n - 1), lambda p, s: s - p)
+    inner = buckets.select(
+        *keys, "bucket", F.element_at("secs", 1).alias("first"), F.element_at("secs", -1).alias("last"),
+        n.alias("seconds"), F.filter(steps, lambda d: d > threshold).alias("lengths"),
+    )
+    before = F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("bucket"))
+    return inner.withColumn("before", before).withColumn(
+        "lengths", F.when(F.col("before") > threshold, F.concat("lengths", F.array("before"))).otherwise(F.col("lengths"))
+    ).drop("before")
+
+
+def total_length(lengths: Column) -> Column:
+    """The sum of an array of gap lengths."""
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, d: total + d)
+
+
 def gap_summary(buckets: DataFrame, keys: Sequence[str], min_gap_seconds: float) -> DataFrame:
     """Number, total and greatest length of the gaps of each series, with its extent and distinct seconds.
 
@@ -110,26 +129,10 @@ def gap_summary(buckets: DataFrame, keys: Sequence[str], min_gap_seconds: float)
     times are read once. Columns: ``*keys, n_gaps, gap_seconds, longest, first, last, n_seconds``;
     a series without gaps has zeros.
     """
-    n = F.size("secs")
-    lengths = F.filter(
-        F.zip_with(F.slice("secs", 1, n - 1), F.slice("secs", 2, n - 1), lambda p, s: s - p),
-        lambda d: d > F.lit(float(min_gap_seconds)),
-    )
-    zero = F.lit(0).cast("long")
-    inner = buckets.select(
-        *keys, "bucket", F.element_at("secs", 1).alias("first"), F.element_at("secs", -1).alias("last"),
-        n.alias("seconds"), lengths.alias("lengths"),
-    ).select(
-        *keys, "bucket", "first", "last", "seconds", F.size("lengths").alias("n"),
-        F.aggregate("lengths", zero, lambda total, d: total + d).alias("total"),
-        F.coalesce(F.array_max("lengths"), zero).alias("most"),
-    )
-    before = F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("bucket"))
-    edges = inner.withColumn("edge", F.coalesce(F.when(before > F.lit(float(min_gap_seconds)), before), zero))
-    return edges.groupBy(*keys).agg(
-        F.sum(F.col("n") + (F.col("edge") > 0).cast("int")).alias("n_gaps"),
-        F.sum(F.col("total") + F.col("edge")).alias("gap_seconds"),
-        F.max(F.greatest("most", "edge")).alias("longest"),
+    return gap_lengths(buckets, keys, min_gap_seconds).groupBy(*keys).agg(
+        F.sum(F.size("lengths")).alias("n_gaps"),
+        F.sum(total_length(F.col("lengths"))).alias("gap_seconds"),
+        F.coalesce(F.max(F.array_max("lengths")), F.lit(0).cast("long")).alias("longest"),
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("seconds").alias("n_seconds"),
     )
 

@@ -212,24 +212,17 @@ FROM b LEFT JOIN g ON g.gap_seconds BETWEEN b.lo AND b.hi GROUP BY bucket
 def gap_counts_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threshold sweep: gaps per file and threshold, zeros included.
 
-    Steps above the smallest threshold are found once; each larger threshold only
-    filters them, so the sweep costs one gap pass.
+    All thresholds are counted inside each hour bucket, then summed up once per file.
     """
-    buckets, found = _summary_gaps(spark, tables_dir)
-    thresholds = F.array(*[F.lit(t).cast("long") for t in SWEEP_THRESHOLDS])
-    per = (
-        found.select("file", "length", F.explode(thresholds).alias("threshold_seconds"))
-        .where(F.col("length") > F.col("threshold_seconds"))
-        .groupBy("file", "threshold_seconds")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("total"))
-    )
-    grid = buckets.select("file").distinct().select("file", F.explode(thresholds).alias("threshold_seconds"))
-    return grid.join(per, ["file", "threshold_seconds"], "left").select(
-        "file",
-        "threshold_seconds",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n_gaps"),
-        F.coalesce("total", F.lit(0)).cast("long").alias("gap_seconds"),
-    )
+    buckets = gp.second_buckets(_samples(spark, tables_dir), ["file"])
+    lengths = gp.gap_lengths(buckets, ["file"], min(SWEEP_THRESHOLDS))
+
+    def count(threshold: int) -> F.Column:
+        longer = F.filter("lengths", lambda d: d > threshold)
+        n_gaps, total = F.sum(F.size(longer)), F.sum(gp.total_length(longer))
+        return F.struct(F.lit(threshold).cast("long").alias("threshold_seconds"), n_gaps.alias("n_gaps"), total.alias("gap_seconds"))
+
+    return lengths.groupBy("file").agg(F.array(*map(count, SWEEP_THRESHOLDS)).alias("sweep")).select("file", F.inline("sweep"))
 
 
 GAP_COUNTS_BY_THRESHOLD_SQL = """

@@ -42,11 +42,21 @@ FROM d GROUP BY file, "Time" HAVING sum(c) > 1
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: rows, distinct rows (null = null, NaN = NaN) and the repeats between them."""
+    """Per file: rows, distinct rows (null = null, NaN = NaN) and the repeats between them.
+
+    A first pass counts a hash of each row. Only rows whose hash repeats are then compared in full.
+    """
     samples = tables.samples(spark, tables_dir)
-    distinct_rows = samples.groupBy(*samples.columns).count()
-    out = distinct_rows.groupBy("file").agg(F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-    return out.select("file", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"))
+    # Adding zero makes a negative zero positive, so that equal values have equal hashes.
+    row_hash = F.xxhash64("Time", "date", *(F.col(s) + 0.0 for s in SIGNALS))
+    hashed = samples.withColumn("row_hash", row_hash)
+    counted = hashed.groupBy("file", "row_hash").agg(F.count("*").alias("n_rows"))
+    repeated = hashed.join(counted.where("n_rows > 1").select("file", "row_hash"), ["file", "row_hash"], "left_semi")
+    compared = repeated.select(samples.columns).distinct().groupBy("file").agg(F.count("*").alias("n_distinct"))
+    single = counted.groupBy("file").agg(F.sum("n_rows").alias("n_rows"), F.count_if(F.col("n_rows") == 1).alias("n_single"))
+    n_distinct = F.col("n_single") + F.coalesce("n_distinct", F.lit(0))
+    out = single.join(compared, "file", "left").select("file", "n_rows", n_distinct.alias("n_distinct"))
+    return out.withColumn("n_repeats", F.col("n_rows") - F.col("n_distinct"))
 
 
 EXACT_DUPLICATE_ROWS_SQL = """
@@ -124,27 +134,24 @@ FROM signal_samples WHERE "Time" IS NULL OR "Time" < TIMESTAMP '2000-01-01 00:00
 """
 
 
-def split_quarantine(samples: DataFrame, clean_target: str, quarantine_target: str) -> None:
-    """Write clean rows and quarantined rows (with their reason) apart, as Parquet.
+def split_quarantine(samples: DataFrame, target: str) -> None:
+    """Write clean and quarantined rows apart, as Parquet below ``part=clean`` and ``part=quarantined``.
 
-    The input is tagged once and cached only for the two writes; together the two
-    outputs hold every input row exactly once.
+    One pass writes both, so that together they hold every input row exactly once. ``reason`` is null in clean rows.
     """
-    tagged = samples.withColumn("reason", quarantine_reason()).persist()
-    try:
-        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_target)
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_target)
-    finally:
-        tagged.unpersist()
+    tagged = samples.withColumn("reason", quarantine_reason())
+    part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+    tagged.withColumn("part", part).write.partitionBy("part").parquet(target)
 
 
 def sample_rows_one_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible 1% Bernoulli sample of the wide samples; each row, repeats included, decided alone.
 
-    A row is chosen by a hash of its place in its file, so the way the scan is split does not matter.
+    A row is chosen by a hash of its recording and its place in the stored file, so the way the scan is split does
+    not matter.
     """
     samples = tables.samples(spark, tables_dir)
-    place = F.xxhash64(F.lit(SAMPLE_SEED), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    place = F.xxhash64(F.lit(SAMPLE_SEED), "file", F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return samples.where(F.pmod(place, F.lit(1_000_000)) < int(SAMPLE_FRACTION * 1_000_000))
 
 
