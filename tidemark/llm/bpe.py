@@ -34,6 +34,7 @@ _NEVER = np.iinfo(np.int64).max
 #: A merge rule is one number: its rank, then the token that it makes.
 _ID_BITS = 24
 _LONG_WORD = 64
+_START_BYTES = 4
 #: A space before a visible character always starts a new token.
 _BORDER, _UNCLEAR = re.compile(r" (?=\S)"), re.compile(r" (?:\s|$)")
 
@@ -79,9 +80,12 @@ class Vocabulary:
                 self.byte_ids[self.tokens[i][0]] = i
             if whole[i]:
                 self.ids[self.tokens[i]] = i
+        # The longest token with each start; bytes without an entry begin only tokens shorter than a start.
         self.reach: dict[bytes, int] = {}
         for token in self.ids:
-            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
+            if len(token) >= _START_BYTES:
+                start = token[:_START_BYTES]
+                self.reach[start] = max(len(token), self.reach.get(start, 0))
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -126,10 +130,12 @@ class Vocabulary:
         return fine
 
     def _longest_match(self, word: bytes) -> list[int]:
-        ids, found, at = self.ids, [], 0
-        while at < len(word):
-            end = min(len(word), at + self.reach.get(word[at : at + 2], 1))
-            while (token := ids.get(word[at:end])) is None:
+        find, reach, found, at, size = self.ids.get, self.reach.get, [], 0, len(word)
+        while at < size:
+            end = at + reach(word[at : at + _START_BYTES], _START_BYTES - 1)
+            if end > size:
+                end = size
+            while (token := find(word[at:end])) is None:
                 end -= 1
             found.append(token)
             at = end
@@ -186,39 +192,43 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Encodes texts piece by piece and remembers the pieces; they end before single spaces."""
+    """Encodes texts piece by piece; pieces end before single spaces. The words in them are remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.first: dict[str, tuple[int, ...]] = {}
-        self.after_space: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, list[int]] = {}
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        if len(self.first) + len(self.after_space) > _MOST_CACHED:
-            self.first, self.after_space = {}, {}
+        if len(self.words) > _MOST_CACHED:
+            self.words = {}
         parts = [self.special.split(text) if self.special else [text] for text in texts]
         pieces = [[self._pieces(part) if i % 2 == 0 else part for i, part in enumerate(row)] for row in parts]
         plain = [p for row in pieces for p in row[::2]]
-        self._learn({p[0] for p in plain}, self.first, "")
-        self._learn(set().union(*(p[1:] for p in plain)), self.after_space, " ")
-        return [[*chain.from_iterable(map(self._ids, row))] for row in pieces]
+        first = self._learn({p[0] for p in plain}, "")
+        after_space = self._learn(set().union(*(p[1:] for p in plain)), " ")
+
+        def ids(part: list[str] | str) -> Iterable[int]:
+            if isinstance(part, str):
+                return (self.vocabulary.special[part],)
+            return chain(first[part[0]], chain.from_iterable(map(after_space.__getitem__, part[1:])))
+
+        return [[*chain.from_iterable(map(ids, row))] for row in pieces]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
         return _BORDER.split(text) if _UNCLEAR.search(text) else text.split(" ")
 
-    def _learn(self, pieces: set[str], known: dict[str, tuple[int, ...]], lead: str) -> None:
-        new = [*(pieces - known.keys())]
-        split = [(lead + piece,) if piece.isalpha() else SPLIT.findall(lead + piece) for piece in new]
-        ids = self.vocabulary.encode_words(set(chain.from_iterable(split)))
-        known.update((piece, tuple(chain.from_iterable(map(ids.__getitem__, words)))) for piece, words in zip(new, split))
-
-    def _ids(self, part: list[str] | str) -> Iterable[int]:
-        if isinstance(part, str):
-            return (self.vocabulary.special[part],)
-        return chain(self.first[part[0]], chain.from_iterable(map(self.after_space.__getitem__, part[1:])))
+    def _learn(self, pieces: set[str], lead: str) -> dict[str, list[int]]:
+        """The tokens of each piece, with ``lead`` before it."""
+        words = {piece: lead + piece for piece in pieces if piece.isalpha()}
+        mixed = {piece: SPLIT.findall(lead + piece) for piece in pieces - words.keys()}
+        self.words.update(self.vocabulary.encode_words(set(words.values()).union(*mixed.values()) - self.words.keys()))
+        known = self.words
+        found = {piece: known[word] for piece, word in words.items()}
+        found.update((piece, [*chain.from_iterable(map(known.__getitem__, split))]) for piece, split in mixed.items())
+        return found
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
