@@ -32,6 +32,10 @@ _SLICE_BYTES = 16 << 20
 _BLOCK_ROWS = 1000
 #: Stands for the end of a text; no word has this hash but by chance.
 _END = np.uint64(0x656E64)
+_BLOCKS = "block long, cells binary, counts binary"
+#: The neighbours of a word outside the table, in lists.
+_LISTS = ("before", "before_other", "after", "after_other")
+_MOVED = "class int, word long, n long, before array<int>, before_other array<long>, after array<int>, after_other array<long>"
 _TEXTS = "row long, doc_id long, held_out boolean, places binary, others binary"
 _SCORED = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -98,38 +102,50 @@ def _after(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each token outside the table with its neighbours: places in the table, or else hashes."""
+    """Each token outside the table with its neighbours: places in the table, or else hashes under ``.._other``."""
     for batch in slices(batches, _SLICE_BYTES, "places"):
         places, sizes = _unpack(batch.column("places"), np.int32)
-        words, other = places.astype(np.int64), places < 0
+        other, words = places < 0, np.zeros(len(places), np.int64)
         words[other] = _unpack(batch.column("others"), np.int64)[0]
-        columns = words, _before(words, sizes), _after(words, sizes)
-        yield pa.record_batch([pa.array(c[other]) for c in columns], ["word", "before", "after"])
+        columns = [pa.array(words[other])]
+        for beside in (_before, _after):
+            place = beside(places, sizes)[other]
+            columns += [pa.array(place, mask=place < 0), pa.array(beside(words, sizes)[other], mask=place >= 0)]
+        yield pa.record_batch(columns, ["word", *_LISTS])
 
 
 def _blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The cells of a matrix that are not zero, some rows at a time."""
     for block, first in enumerate(range(0, len(counts), _BLOCK_ROWS)):
-        part = counts[first : first + _BLOCK_ROWS]
-        if part.any():
-            yield pa.record_batch([pa.array([block]), pa.array([part.tobytes()], pa.binary())], ["block", "counts"])
+        yield from _block(block, counts[first : first + _BLOCK_ROWS].reshape(-1))
+
+
+def _block(block: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    cells = np.flatnonzero(counts)
+    if len(cells):
+        values = [pa.array([x.tobytes()], pa.binary()) for x in (cells.astype(np.int32), counts[cells])]
+        yield pa.record_batch([pa.array([block]), *values], ["block", "cells", "counts"])
 
 
 def _sum_blocks(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
+    total = np.zeros(0, np.int64)
     for batch in batches:
-        for counts in batch.column("counts"):
-            total = total + np.frombuffer(counts.as_buffer(), np.int64)
-    yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
+        for cells, counts in zip(batch.column("cells"), batch.column("counts")):
+            cells = np.frombuffer(cells.as_buffer(), np.int32)
+            if cells[-1] >= len(total):
+                total = np.append(total, np.zeros(cells[-1] + 1 - len(total), np.int64))
+            total[cells] += np.frombuffer(counts.as_buffer(), np.int64)
+    yield from _block(key[0].as_py(), total)
 
 
 def _total(blocks: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The sum of the matrices that all tasks have counted."""
-    blocks = blocks.groupBy("block", (F.spark_partition_id() % 64).alias("part")).applyInArrow(_sum_blocks, "block long, counts binary")
-    blocks = blocks.groupBy("block").applyInArrow(_sum_blocks, "block long, counts binary").toArrow()
+    """The sum of the matrices that all tasks have counted, first within groups of 64 tasks."""
+    group = F.floor(F.spark_partition_id() / 64).alias("part")
+    blocks = blocks.groupBy("block", group).applyInArrow(_sum_blocks, _BLOCKS).groupBy("block").applyInArrow(_sum_blocks, _BLOCKS).toArrow()
     total = np.zeros(shape, np.int64)
-    for block, counts in zip(blocks["block"].to_pylist(), blocks["counts"]):
-        first = block * _BLOCK_ROWS
-        total[first : first + _BLOCK_ROWS] = np.frombuffer(counts.as_buffer(), np.int64).reshape(-1, shape[1])
+    for block, cells, counts in zip(blocks["block"].to_pylist(), blocks["cells"], blocks["counts"]):
+        rows = total[block * _BLOCK_ROWS : (block + 1) * _BLOCK_ROWS].reshape(-1)
+        rows[np.frombuffer(cells.as_buffer(), np.int32)] = np.frombuffer(counts.as_buffer(), np.int64)
     return total
 
 
@@ -225,8 +241,7 @@ def _cells(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> np.nda
     width, counts = 2 * n_classes, np.zeros(batch.num_rows * 2 * n_classes, np.int64)
     for name, shift in (("before", 0), ("after", n_classes)):
         words, rows = _lists(batch.column(name))
-        known = (words >= 0) & (words < len(classes))
-        found, rows = classes[words[known]], rows[known]
+        found = classes[words]
         np.add.at(counts, (rows * width + found + shift)[found >= 0], 1)
     cells, rows = _lists(batch.column("cells"))
     np.add.at(counts, rows * width + cells.astype(np.int64), 1)
@@ -242,7 +257,7 @@ def _count_others(classes: np.ndarray, n_classes: int):
             own = batch.column("class").to_numpy()
             for name, shift in (("before", n_classes), ("after", 0)):
                 words, rows = _lists(batch.column(name))
-                known = (words >= 0) & (words < len(classes)) & (own[rows] >= 0)
+                known = own[rows] >= 0
                 np.add.at(counts, (words[known], own[rows[known]] + shift), 1)
             np.add.at(counts, len(classes) + own[own >= 0], _cells(batch, classes, n_classes)[own >= 0])
         yield from _blocks(counts)
@@ -262,17 +277,16 @@ def _move(classes: np.ndarray, n_classes: int, weights: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best = np.argmax(_cells(batch, classes, n_classes) @ weights, axis=1).astype(np.int32)
-            yield pa.record_batch([batch.column("word"), pa.array(best), batch.column("before"), batch.column("after")], ["word", "class", "before", "after"])
+            yield pa.record_batch([pa.array(best), *map(batch.column, ("word", "n", *_LISTS))], ["class", "word", "n", *_LISTS])
 
     return run
 
 
-def _with_cells(others: DataFrame, n_table: int, n_classes: int) -> DataFrame:
+def _with_cells(others: DataFrame, n_classes: int) -> DataFrame:
     """Tell each word outside the table the classes of its neighbours that are outside, too."""
 
     def told(side: str, shift: int) -> DataFrame:
-        outside = F.filter(side, lambda word: (word < 0) | (word >= n_table))
-        return others.select(F.explode(outside).alias("word"), (F.col("class") + shift).alias("cell"))
+        return others.select(F.explode(f"{side}_other").alias("word"), (F.col("class") + shift).alias("cell"))
 
     cells = told("before", n_classes).unionAll(told("after", 0)).groupBy("word").agg(F.collect_list("cell").alias("cells"))
     return others.join(cells.hint("merge"), "word", "left")
@@ -360,18 +374,18 @@ def score_texts(
     train = texts.where("not held_out")
 
     n_core = min(core_words, len(words))
-    bigrams = _total(train.mapInArrow(_core_bigrams(n_core), "block long, counts binary"), (n_core, n_core))
+    bigrams = _total(train.mapInArrow(_core_bigrams(n_core), _BLOCKS), (n_core, n_core))
     classes = np.full(len(words), -1)
     classes[:n_core] = exchange_classes(bigrams, n_classes)
-    neighbours = train.mapInArrow(_other_words, "word long, before long, after long").groupBy("word").agg(
-        F.lit(-1).alias("class"), F.collect_list("before").alias("before"), F.collect_list("after").alias("after")
+    neighbours = train.mapInArrow(_other_words, "word long, before int, before_other long, after int, after_other long").groupBy("word").agg(
+        F.lit(-1).alias("class"), F.count("*").alias("n"), *(F.collect_list(side).alias(side) for side in _LISTS)
     )
     others = staging.write(neighbours.withColumn("cells", F.lit(None).cast("array<int>")))
 
     def count() -> tuple[np.ndarray, np.ndarray]:
         """The classes beside each word of the table, and the class bigrams of all tokens."""
         blocks = (
-            frame.mapInArrow(mapper(classes, n_classes), "block long, counts binary")
+            frame.mapInArrow(mapper(classes, n_classes), _BLOCKS)
             for frame, mapper in ((train, _count_neighbours), (others, _count_others))
         )
         found = _total(DataFrame.unionAll(*blocks), (len(words) + n_classes, 2 * n_classes))
@@ -382,8 +396,8 @@ def score_texts(
     for _ in range(sweeps):
         found, joint = count()
         weights = class_weights(joint)
-        moved = others.mapInArrow(_move(classes, n_classes, weights), "word long, class int, before array<long>, after array<long>")
-        last, others = others, staging.write(_with_cells(moved, len(words), n_classes))
+        moved = others.mapInArrow(_move(classes, n_classes, weights), _MOVED)
+        last, others = others, staging.write(_with_cells(moved, n_classes))
         staging.drop(last)
         parts = (found[at : at + _BLOCK_ROWS] for at in range(0, len(found), _BLOCK_ROWS))
         classes = np.concatenate([np.zeros(0, np.int64), *(np.argmax(part @ weights, axis=1) for part in parts)])
@@ -391,7 +405,7 @@ def score_texts(
     _, joint = count()
 
     sizes, distinct = np.bincount(classes, counts, n_classes).astype(np.int64), np.bincount(classes, minlength=n_classes)
-    known = others.select("word", F.size("before").cast("long").alias("n"), "class")
+    known = others.select("word", "n", "class")
     totals = known.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     np.add.at(sizes, totals["class"].to_numpy(), totals["n"].to_numpy())
     np.add.at(distinct, totals["class"].to_numpy(), totals["words"].to_numpy())
