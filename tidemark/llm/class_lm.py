@@ -35,7 +35,7 @@ _END = np.uint64(0x656E64)
 _BLOCKS = "block long, cells binary, counts binary"
 #: The neighbours of a word outside the table, in lists.
 _LISTS = ("before", "before_other", "after", "after_other")
-_MOVED = "class int, word long, n long, before array<int>, before_other array<long>, after array<int>, after_other array<long>"
+_MOVED = "class int, word long, n long, before binary, before_other array<long>, after binary, after_other array<long>"
 _TEXTS = "row long, doc_id long, held_out boolean, places binary, others binary"
 _SCORED = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -236,11 +236,24 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), sizes)
 
 
+def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for packed places."""
+    values, sizes = _unpack(column, np.int32)
+    return values, np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _pack_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The neighbours in the table as one value each, which costs Spark much less than a list."""
+    for batch in batches:
+        packed = {side: _pack(batch.column(side).flatten().to_numpy(), batch.column(side).value_lengths().to_numpy()) for side in ("before", "after")}
+        yield pa.record_batch([packed.get(name, batch.column(name)) for name in batch.schema.names], batch.schema.names)
+
+
 def _cells(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """For each word outside the table, the classes before and after it."""
     width, counts = 2 * n_classes, np.zeros(batch.num_rows * 2 * n_classes, np.int64)
     for name, shift in (("before", 0), ("after", n_classes)):
-        words, rows = _lists(batch.column(name))
+        words, rows = _places(batch.column(name))
         found = classes[words]
         np.add.at(counts, (rows * width + found + shift)[found >= 0], 1)
     cells, rows = _lists(batch.column("cells"))
@@ -256,7 +269,7 @@ def _count_others(classes: np.ndarray, n_classes: int):
         for batch in batches:
             own = batch.column("class").to_numpy()
             for name, shift in (("before", n_classes), ("after", 0)):
-                words, rows = _lists(batch.column(name))
+                words, rows = _places(batch.column(name))
                 known = own[rows] >= 0
                 np.add.at(counts, (words[known], own[rows[known]] + shift), 1)
             np.add.at(counts, len(classes) + own[own >= 0], _cells(batch, classes, n_classes)[own >= 0])
@@ -378,8 +391,11 @@ def score_texts(
     classes = np.full(len(words), -1)
     classes[:n_core] = exchange_classes(bigrams, n_classes)
     neighbours = train.mapInArrow(_other_words, "word long, before int, before_other long, after int, after_other long").groupBy("word").agg(
-        F.lit(-1).alias("class"), F.count("*").alias("n"), *(F.collect_list(side).alias(side) for side in _LISTS)
+        F.count("*").alias("n"), *(F.collect_list(side).alias(side) for side in _LISTS)
     )
+    # Few words have neighbours outside the table; the others have no list of them.
+    some = {side: F.when(F.size(side) > 0, F.col(side)) if side.endswith("other") else F.col(side) for side in _LISTS}
+    neighbours = neighbours.select(F.lit(-1).alias("class"), "word", "n", *(c.alias(side) for side, c in some.items())).mapInArrow(_pack_places, _MOVED)
     others = staging.write(neighbours.withColumn("cells", F.lit(None).cast("array<int>")))
 
     def count() -> tuple[np.ndarray, np.ndarray]:
