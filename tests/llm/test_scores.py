@@ -9,8 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer
 
 from tests.llm.conftest import rows
 from tidemark.llm import bpe, class_lm, quality, unigram, weighted_sampling
@@ -120,14 +121,28 @@ def test_bpe_equals_the_library(spark, odd):
     assert bpe.encode_texts(odd, vocabulary).count() == odd.count()
 
 
-def test_token_counts_equal_the_library(spark, odd):
-    pieces = unigram.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    least = min(score for _, score in pieces)
-    vocabulary = [("<unk>", least), *pieces, *((f"<0x{i:02X}>", least) for i in range(256))]
-    library = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
-    library.pre_tokenizer = pre_tokenizers.Metaspace()
-    texts = dict(enumerate(_texts()))
-    found = unigram.count_tokens(spark.createDataFrame([*texts.items()], "doc_id long, text string"), pieces).collect()
-    wrong = [(texts[r.doc_id], r.n_tokens) for r in found if r.n_tokens != len(library.encode(texts[r.doc_id]).ids)]
-    assert not wrong
-    assert unigram.count_tokens(odd, pieces).count() == odd.count()
+def _splits(word, pieces, unknown):
+    """Score and size of every way to split a word."""
+    if not word:
+        yield 0.0, 0
+    for end in range(1, len(word) + 1):
+        score = pieces.get(word[:end], unknown if end == 1 else None)
+        if score is not None:
+            yield from ((score + rest, n + 1) for rest, n in _splits(word[end:], pieces, unknown))
+
+
+def test_token_counts_equal_all_splits(spark, odd, empty):
+    """Made-up pieces with few different scores, so that many splits tie."""
+    rng = np.random.default_rng(1)
+    names = {"".join(rng.choice([*"abé"], rng.integers(1, 4))) for _ in range(25)} - {"b"}
+    pieces = {lead + name: -float(rng.integers(1, 5)) / 2 * len(name) for name in sorted(names) for lead in ("", "▁")[rng.integers(2) :]} | {"▁": -2.0}
+    unknown = min(pieces.values()) - 10
+    texts = ["".join(rng.choice([*"aaabbé|", " ", "\n\t", "\u3000", "\x1c", "▁"], rng.integers(0, 22))) for _ in range(300)]
+    table = spark.createDataFrame([*enumerate([*texts, " \u00a0\n", None])], "doc_id long, text string")
+    found = {r.doc_id: r.n_pieces for r in unigram.count_tokens(table, [*pieces.items()]).collect()}
+    assert found.pop(301) is None and found.pop(300) == 0
+    for i, text in enumerate(texts):
+        words = [w for w in regex.split(r"\p{White_Space}+", text) if w]
+        assert found[i] == sum(min((-score, n) for score, n in _splits("▁" + word, pieces, unknown))[1] for word in words), text
+    assert unigram.count_tokens(odd, [*pieces.items()]).count() == odd.count()
+    assert unigram.count_tokens(empty, []).count() == 0

@@ -13,7 +13,7 @@ from tidemark.sources.tables import load
 SOURCE_WEIGHTS = (5, 2, 1)
 KEEP_SCORE = 0.3
 SHARDS = 40
-BYTE_BPE, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_BPE = "byte_bpe_50k.json"
 
 
 def tokenizer_path(name: str, folder: str | None) -> str:
@@ -48,9 +48,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeats.remove_repeats(load(spark, tables_dir, "documents"), keep_text=False).drop("kept_text")
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Number of unigram pieces of every document."""
-    return unigram.count_tokens(load(spark, tables_dir, "documents"), unigram.load_pieces(tokenizer_path(PIECES, tokenizer_dir)))
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of pieces of every document under the stored unigram vocabulary, to size token budgets."""
+    # A vocabulary is small by nature; every task needs all of it.
+    pieces = [tuple(row) for row in load(spark, tables_dir, "unigram_pieces").select("piece", "score").collect()]
+    return unigram.count_tokens(load(spark, tables_dir, "documents"), pieces)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Token counts under a unigram tokenizer, without building the tokens.
+"""Token counts under a unigram vocabulary, without building the tokens.
 
 An Aho-Corasick automaton finds every piece of the vocabulary in a word. The best path to each
-position carries only its score and its number of pieces. Of equal paths the one whose
-last piece is longest wins, as in the tokenizer itself.
+position carries only its score and its number of pieces. The highest score wins, and of equal
+ones the fewest pieces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
-import sentencepiece
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +22,18 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 _SLICE_BYTES = 4 << 20
 _MOST_CACHED = 250_000
+_SPACES = regex.compile(r"\p{White_Space}+")
+#: Python takes these for white space, Unicode does not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-def load_pieces(path: str) -> list[tuple[str, float]]:
-    """The pieces of a model file with their scores; unknown, control and byte pieces are left out."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    ids = range(model.get_piece_size())
-    return [
-        (model.id_to_piece(i), model.get_score(i)) for i in ids if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i))
-    ]
+def split_words(text: str) -> list[str]:
+    """The parts of a text between runs of characters with Unicode's White_Space property."""
+    return [word for word in _SPACES.split(text) if word] if _SEPARATORS.search(text) else text.split()
 
 
 class Counter:
-    """Counts the pieces of words; a character that no piece covers counts as its UTF-8 bytes."""
+    """Counts the pieces of words; a character that is no piece may stand alone, well below the least score."""
 
     def __init__(self, pieces: list[tuple[str, float]]):
         self.automaton = ahocorasick.Automaton()
@@ -50,26 +49,26 @@ class Counter:
                 ends[end].append(piece)
         scores, counts = [0.0], [0]
         for end, found in enumerate(ends, start=1):
-            best, count = None, 0
-            for length, score in sorted(found, reverse=True):
-                total = scores[end - length] + score
-                if best is None or total > best:
-                    best, count = total, counts[end - length] + 1
-            if not any(length == 1 for length, _ in found):
-                total = scores[end - 1] + self.unknown
-                if best is None or total > best:
-                    best, count = total, counts[end - 1] + len(word[end - 1].encode())
+            best, count, single = None, 0, False
+            for length, score in found:
+                total, n = scores[end - length] + score, counts[end - length] + 1
+                single = single or length == 1
+                if best is None or total > best or (total == best and n < count):
+                    best, count = total, n
+            if not single:
+                total, n = scores[end - 1] + self.unknown, counts[end - 1] + 1
+                if best is None or total > best or (total == best and n < count):
+                    best, count = total, n
             scores.append(best)
             counts.append(count)
         return counts[-1]
 
 
 def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
-    """``doc_id, n_tokens`` for every row of ``doc_id, text``.
+    """``doc_id, n_pieces`` for every row of ``doc_id, text``, repeated rows and those without ``doc_id`` too.
 
-    Spaces become U+2581, one is put before the text, and each starts a new word. Characters
-    without a piece fall back to bytes. A null or empty text has no tokens. An empty table gives no
-    rows.
+    Words are parted by white space, and each begins with U+2581, as pieces at the start of a word do. A text
+    without words has no pieces, a null text a null count. An empty table gives no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,9 +76,9 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
         for batch in slices(batches, _SLICE_BYTES):
             if len(known) > _MOST_CACHED:
                 known = {}
-            words = [text.removeprefix(" ").split(" ") if text else [] for text in batch.column("text").to_pylist()]
-            known.update((word, counter.count(SPACE + word)) for word in set().union(*words) - known.keys())
-            counts = np.array([sum(map(known.__getitem__, row)) for row in words], dtype=np.int64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(counts)], ["doc_id", "n_tokens"])
+            words = [None if text is None else split_words(text) for text in batch.column("text").to_pylist()]
+            known.update((word, counter.count(SPACE + word)) for word in set().union(*filter(None, words)) - known.keys())
+            counts = [None if row is None else sum(map(known.__getitem__, row)) for row in words]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_pieces"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_tokens long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_pieces long")
