@@ -35,7 +35,7 @@ _END = np.uint64(0x656E64)
 _BLOCKS = "block long, cells binary, counts binary"
 #: The neighbours of a word outside the table, in lists.
 _LISTS = ("before", "before_other", "after", "after_other")
-_MOVED = "class int, word long, n long, before array<int>, before_other array<long>, after array<int>, after_other array<long>"
+_OTHERS = "word long, class int, n long, before array<int>, before_other array<long>, after array<int>, after_other array<long>"
 _TEXTS = "row long, doc_id long, held_out boolean, places binary, others binary"
 _SCORED = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -114,6 +114,55 @@ def _other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["word", *_LISTS])
 
 
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by word, cut between words."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words = batch.column("word").to_numpy()
+        if kept and kept[-1].column("word")[0].as_py() != words[0]:
+            yield pa.Table.from_batches(kept).combine_chunks()
+            kept = []
+        last = int(np.searchsorted(words, words[-1]))
+        if last:
+            yield pa.Table.from_batches([*kept, batch.slice(0, last)]).combine_chunks()
+            kept = []
+        kept.append(batch.slice(last))
+    if kept:
+        yield pa.Table.from_batches(kept).combine_chunks()
+
+
+def _starts(words: np.ndarray) -> np.ndarray:
+    """Where each word's rows begin, and the end of the last one's."""
+    return np.append(np.flatnonzero(np.append(True, words[1:] != words[:-1])), len(words))
+
+
+def _gather(column: pa.ChunkedArray, starts: np.ndarray) -> pa.Array:
+    """The values of each word's rows as one list, without nulls."""
+    before = np.append(0, np.cumsum(column.is_valid().to_numpy()))
+    values = column.drop_null().combine_chunks()
+    return pa.ListArray.from_arrays(pa.array(before[starts].astype(np.int32)), values)
+
+
+def _gather_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each word outside the table, not yet in a class, with all its neighbours."""
+    for table in _whole_words(batches):
+        words = table["word"].to_numpy()
+        starts = _starts(words)
+        columns = [pa.array(words[starts[:-1]]), pa.array(np.full(len(starts) - 1, -1, np.int32)), pa.array(np.diff(starts))]
+        columns += [*(_gather(table[side], starts) for side in _LISTS), pa.nulls(len(starts) - 1, pa.list_(pa.int32()))]
+        yield pa.record_batch(columns, ["word", "class", "n", *_LISTS, "cells"])
+
+
+def _gather_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's own row, with the cells that its neighbours have sent."""
+    for table in _whole_words(batches):
+        cells = _gather(table["cell"], _starts(table["word"].to_numpy()))
+        own = table.filter(table["class"].is_valid()).drop(["cell"]).append_column("cells", cells)
+        yield from own.combine_chunks().to_batches()
+
+
 def _blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The cells of a matrix that are not zero, some rows at a time."""
     for block, first in enumerate(range(0, len(counts), _BLOCK_ROWS)):
@@ -272,24 +321,25 @@ def class_weights(joint: np.ndarray) -> np.ndarray:
 
 
 def _move(classes: np.ndarray, n_classes: int, weights: np.ndarray):
-    """Put each word outside the table into its likeliest class."""
+    """Put each word outside the table into its likeliest class, and send that to its neighbours outside the table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best = np.argmax(_cells(batch, classes, n_classes) @ weights, axis=1).astype(np.int32)
-            yield pa.record_batch([pa.array(best), *map(batch.column, ("word", "n", *_LISTS))], ["class", "word", "n", *_LISTS])
+            own = {"class": pa.array(best)} | {name: batch.column(name) for name in ("word", "n", *_LISTS)}
+            sent = [(words, best[rows] + shift) for side, shift in (("before_other", n_classes), ("after_other", 0)) for words, rows in [_lists(batch.column(side))]]
+            words, cells = (np.concatenate(parts) for parts in zip(*sent))
+            told = {"word": pa.array(words, pa.int64()), "cell": pa.array(cells, pa.int32())}
+            types = {name: column.type for name, column in own.items()} | {"cell": pa.int32()}
+            for columns, size in ((own, len(best)), (told, len(words))):
+                arrays = [columns.get(name, pa.nulls(size, types[name])) for name in ("word", "class", "n", *_LISTS, "cell")]
+                yield pa.record_batch(arrays, ["word", "class", "n", *_LISTS, "cell"])
 
     return run
 
 
-def _with_cells(others: DataFrame, n_classes: int) -> DataFrame:
-    """Tell each word outside the table the classes of its neighbours that are outside, too."""
-
-    def told(side: str, shift: int) -> DataFrame:
-        return others.select(F.explode(f"{side}_other").alias("word"), (F.col("class") + shift).alias("cell"))
-
-    cells = told("before", n_classes).unionAll(told("after", 0)).groupBy("word").agg(F.collect_list("cell").alias("cells"))
-    return others.join(cells.hint("merge"), "word", "left")
+def _by_word(rows: DataFrame) -> DataFrame:
+    return rows.repartition("word").sortWithinPartitions("word")
 
 
 @dataclass
@@ -377,10 +427,8 @@ def score_texts(
     bigrams = _total(train.mapInArrow(_core_bigrams(n_core), _BLOCKS), (n_core, n_core))
     classes = np.full(len(words), -1)
     classes[:n_core] = exchange_classes(bigrams, n_classes)
-    neighbours = train.mapInArrow(_other_words, "word long, before int, before_other long, after int, after_other long").groupBy("word").agg(
-        F.lit(-1).alias("class"), F.count("*").alias("n"), *(F.collect_list(side).alias(side) for side in _LISTS)
-    )
-    others = staging.write(neighbours.withColumn("cells", F.lit(None).cast("array<int>")))
+    neighbours = train.mapInArrow(_other_words, "word long, before int, before_other long, after int, after_other long")
+    others = staging.write(_by_word(neighbours).mapInArrow(_gather_neighbours, f"{_OTHERS}, cells array<int>"))
 
     def count() -> tuple[np.ndarray, np.ndarray]:
         """The classes beside each word of the table, and the class bigrams of all tokens."""
@@ -396,8 +444,8 @@ def score_texts(
     for _ in range(sweeps):
         found, joint = count()
         weights = class_weights(joint)
-        moved = others.mapInArrow(_move(classes, n_classes, weights), _MOVED)
-        last, others = others, staging.write(_with_cells(moved, n_classes))
+        moved = others.mapInArrow(_move(classes, n_classes, weights), f"{_OTHERS}, cell int")
+        last, others = others, staging.write(_by_word(moved).mapInArrow(_gather_cells, f"{_OTHERS}, cells array<int>"))
         staging.drop(last)
         parts = (found[at : at + _BLOCK_ROWS] for at in range(0, len(found), _BLOCK_ROWS))
         classes = np.concatenate([np.zeros(0, np.int64), *(np.argmax(part @ weights, axis=1) for part in parts)])
