@@ -114,17 +114,17 @@ def _other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["word", *_LISTS])
 
 
-def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by word, cut between words."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key``, cut between its values."""
     kept: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        words = batch.column("word").to_numpy()
-        if kept and kept[-1].column("word")[0].as_py() != words[0]:
+        keys = batch.column(key).to_numpy()
+        if kept and kept[-1].column(key)[0].as_py() != keys[0]:
             yield pa.Table.from_batches(kept).combine_chunks()
             kept = []
-        last = int(np.searchsorted(words, words[-1]))
+        last = int(np.searchsorted(keys, keys[-1]))
         if last:
             yield pa.Table.from_batches([*kept, batch.slice(0, last)]).combine_chunks()
             kept = []
@@ -133,13 +133,13 @@ def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept).combine_chunks()
 
 
-def _starts(words: np.ndarray) -> np.ndarray:
-    """Where each word's rows begin, and the end of the last one's."""
-    return np.append(np.flatnonzero(np.append(True, words[1:] != words[:-1])), len(words))
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where the rows of each key begin, and the end of the last one's."""
+    return np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
 
 
 def _gather(column: pa.ChunkedArray, starts: np.ndarray) -> pa.Array:
-    """The values of each word's rows as one list, without nulls."""
+    """The values of each key's rows as one list, without nulls."""
     before = np.append(0, np.cumsum(column.is_valid().to_numpy()))
     values = column.drop_null().combine_chunks()
     return pa.ListArray.from_arrays(pa.array(before[starts].astype(np.int32)), values)
@@ -147,7 +147,7 @@ def _gather(column: pa.ChunkedArray, starts: np.ndarray) -> pa.Array:
 
 def _gather_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each word outside the table, not yet in a class, with all its neighbours."""
-    for table in _whole_words(batches):
+    for table in _whole_groups(batches, "word"):
         words = table["word"].to_numpy()
         starts = _starts(words)
         columns = [pa.array(words[starts[:-1]]), pa.array(np.full(len(starts) - 1, -1, np.int32)), pa.array(np.diff(starts))]
@@ -157,7 +157,7 @@ def _gather_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _gather_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's own row, with the cells that its neighbours have sent."""
-    for table in _whole_words(batches):
+    for table in _whole_groups(batches, "word"):
         cells = _gather(table["cell"], _starts(table["word"].to_numpy()))
         own = table.filter(table["class"].is_valid()).drop(["cell"]).append_column("cells", cells)
         yield from own.combine_chunks().to_batches()
@@ -338,8 +338,8 @@ def _move(classes: np.ndarray, n_classes: int, weights: np.ndarray):
     return run
 
 
-def _by_word(rows: DataFrame) -> DataFrame:
-    return rows.repartition("word").sortWithinPartitions("word")
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key)
 
 
 @dataclass
@@ -377,9 +377,19 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(rows), pa.array(at), pa.array(words)], ["row", "at", "word"])
 
 
+def _gather_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with what was found about its tokens outside the table."""
+    for table in _whole_groups(batches, "row"):
+        starts = _starts(table["row"].to_numpy())
+        texts = table.filter(table["places"].is_valid()).select(["doc_id", "held_out", "places", "others"])
+        for name in ("at", "n", "class"):
+            texts = texts.append_column(name, _gather(table[name], starts))
+        yield from texts.combine_chunks().to_batches()
+
+
 def _score(counts: np.ndarray, classes: np.ndarray, model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _SLICE_BYTES, "places"):
+        for batch in slices(_gather_texts(batches), _SLICE_BYTES, "places"):
             places, sizes = _unpack(batch.column("places"), np.int32)
             _, n_others = _unpack(batch.column("others"), np.int64)
             other = places < 0
@@ -428,7 +438,7 @@ def score_texts(
     classes = np.full(len(words), -1)
     classes[:n_core] = exchange_classes(bigrams, n_classes)
     neighbours = train.mapInArrow(_other_words, "word long, before int, before_other long, after int, after_other long")
-    others = staging.write(_by_word(neighbours).mapInArrow(_gather_neighbours, f"{_OTHERS}, cells array<int>"))
+    others = staging.write(_grouped(neighbours, "word").mapInArrow(_gather_neighbours, f"{_OTHERS}, cells array<int>"))
 
     def count() -> tuple[np.ndarray, np.ndarray]:
         """The classes beside each word of the table, and the class bigrams of all tokens."""
@@ -445,7 +455,7 @@ def score_texts(
         found, joint = count()
         weights = class_weights(joint)
         moved = others.mapInArrow(_move(classes, n_classes, weights), f"{_OTHERS}, cell int")
-        last, others = others, staging.write(_by_word(moved).mapInArrow(_gather_cells, f"{_OTHERS}, cells array<int>"))
+        last, others = others, staging.write(_grouped(moved, "word").mapInArrow(_gather_cells, f"{_OTHERS}, cells array<int>"))
         staging.drop(last)
         parts = (found[at : at + _BLOCK_ROWS] for at in range(0, len(found), _BLOCK_ROWS))
         classes = np.concatenate([np.zeros(0, np.int64), *(np.argmax(part @ weights, axis=1) for part in parts)])
@@ -459,9 +469,5 @@ def score_texts(
     np.add.at(distinct, totals["class"].to_numpy(), totals["words"].to_numpy())
     model = build_model(joint, sizes, distinct)
 
-    looked_up = texts.mapInArrow(_look_up, "row long, at long, word long").join(known.hint("merge"), "word")
-    looked_up = looked_up.groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
-    found = texts.join(looked_up.hint("merge"), "row", "left").select(
-        "doc_id", "held_out", "places", "others", *(F.col(f"found.{name}").alias(name) for name in ("at", "n", "class"))
-    )
-    return found.mapInArrow(_score(counts, classes, model), _SCORED)
+    found = texts.mapInArrow(_look_up, "row long, at long, word long").join(known.hint("merge"), "word").drop("word")
+    return _grouped(texts.unionByName(found, allowMissingColumns=True), "row").mapInArrow(_score(counts, classes, model), _SCORED)
