@@ -434,25 +434,26 @@ def score_texts(
     train = texts.where("not held_out")
 
     n_core = min(core_words, len(words))
-    bigrams = _total(train.mapInArrow(_core_bigrams(n_core), _BLOCKS), (n_core, n_core))
+    bigrams = _total(train.select("places").mapInArrow(_core_bigrams(n_core), _BLOCKS), (n_core, n_core))
     classes = np.full(len(words), -1)
     classes[:n_core] = exchange_classes(bigrams, n_classes)
-    neighbours = train.mapInArrow(_other_words, "word long, before int, before_other long, after int, after_other long")
+    neighbours = train.select("places", "others").mapInArrow(_other_words, "word long, before int, before_other long, after int, after_other long")
     others = staging.write(_grouped(neighbours, "word").mapInArrow(_gather_neighbours, f"{_OTHERS}, cells array<int>"))
 
-    def count() -> tuple[np.ndarray, np.ndarray]:
-        """The classes beside each word of the table, and the class bigrams of all tokens."""
-        blocks = (
-            frame.mapInArrow(mapper(classes, n_classes), _BLOCKS)
-            for frame, mapper in ((train, _count_neighbours), (others, _count_others))
-        )
-        found = _total(DataFrame.unionAll(*blocks), (len(words) + n_classes, 2 * n_classes))
+    def count(others: DataFrame | None) -> tuple[np.ndarray, np.ndarray]:
+        """The classes beside each word of the table, and the class bigrams of all tokens whose words have one."""
+        blocks = train.select("places").mapInArrow(_count_neighbours(classes, n_classes), _BLOCKS)
+        if others is not None:
+            sides = others.select("class", "before", "after", "cells")
+            blocks = blocks.union(sides.mapInArrow(_count_others(classes, n_classes), _BLOCKS))
+        found = _total(blocks, (len(words) + n_classes, 2 * n_classes))
         owners = np.append(classes, np.arange(n_classes))
         joint = [found[owners == c, :n_classes].sum(axis=0) for c in range(n_classes)]
         return found[: len(words)], np.stack(joint, axis=1)
 
-    for _ in range(sweeps):
-        found, joint = count()
+    for sweep in range(sweeps):
+        # Words outside the table have no class before the first sweep.
+        found, joint = count(others if sweep else None)
         weights = class_weights(joint)
         moved = others.mapInArrow(_move(classes, n_classes, weights), f"{_OTHERS}, cell int")
         last, others = others, staging.write(_grouped(moved, "word").mapInArrow(_gather_cells, f"{_OTHERS}, cells array<int>"))
@@ -460,7 +461,7 @@ def score_texts(
         parts = (found[at : at + _BLOCK_ROWS] for at in range(0, len(found), _BLOCK_ROWS))
         classes = np.concatenate([np.zeros(0, np.int64), *(np.argmax(part @ weights, axis=1) for part in parts)])
         del found
-    _, joint = count()
+    _, joint = count(others)
 
     sizes, distinct = np.bincount(classes, counts, n_classes).astype(np.int64), np.bincount(classes, minlength=n_classes)
     known = others.select("word", "n", "class")
