@@ -6,7 +6,7 @@ the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, exact, mixing, quality, simhash
@@ -15,32 +15,61 @@ from tidemark.llm.staging import Staging
 from tidemark.sources.tables import load
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id, text``; a document without an identifier goes by a large number taken from its text."""
+    return docs.select(_id().alias("doc_id"), "text")
+
+
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 1))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that score at least as high as texts labelled good do."""
+    """Keep documents that score at least as high as texts labelled good do.
+
+    Null and empty texts are scored like any other. Repeated rows stay or go together. Different texts that
+    share a ``doc_id`` stay if one of them scores well. An empty table gives no rows.
+    """
     labels = load(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    kept = quality.score_quality(docs, labels).where(F.col("score") >= KEEP_SCORE)
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = quality.score_quality(_with_ids(docs), labels).where(F.col("score") >= KEEP_SCORE)
+    return docs.join(kept.select(F.col("doc_id").alias("_kept")), _id() == F.col("_kept"), "left_semi")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    kept = exact.exact_duplicates(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each text: that with the greatest ``doc_id``.
+
+    Of rows that repeat this ``doc_id`` one stays, and one row without a ``doc_id`` where no copy has any.
+    Null and empty texts are equal. An empty table gives no rows.
+    """
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    kept = exact.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (digest == F.col("_text"))
+    return docs.join(kept, same, "left_semi").withColumn("_text", digest).dropDuplicates(["_text"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Documents without a ``doc_id`` come after all others. Rows that share the first ``doc_id`` all stay. Null and
+    empty texts are near copies of each other. An empty table gives no rows.
+    """
+    kept = simhash.near_duplicates(_with_ids(docs)).where("doc_id = component_id")
+    return docs.join(kept.select(F.col("doc_id").alias("_kept")), _id() == F.col("_kept"), "left_semi")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; documents taken more than once are repeated."""
-    return mixing.mixed_texts(docs, SOURCE_WEIGHTS)
+    """Bring the sources to their target weights; documents taken more than once are repeated.
+
+    Rows may lack a ``doc_id`` or share it, but must not repeat both ``doc_id`` and text. Null texts and texts
+    without words are in no mix. An empty table gives no rows.
+    """
+    rows = docs.withColumn("_doc_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    mixed = mixing.mixed_texts(rows, SOURCE_WEIGHTS).withColumn("doc_id", F.col("_doc_id"))
+    return mixed.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
+    """Token ids of every row of the mix; a null or empty text has none. An empty table gives no rows."""
     return bpe.encode_texts(docs, bpe.Vocabulary.load(tokenizer_path(BYTE_BPE, None)))
 
 
