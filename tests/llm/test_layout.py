@@ -57,3 +57,30 @@ def test_shards(spark, odd, empty):
 def test_pipeline(spark):
     encoded = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert encoded.columns == ["doc_id", "ids"] and encoded.where("size(ids) = 0").count() == 0 < encoded.count()
+
+
+def test_pipeline_stages_on_odd_rows(spark, empty):
+    """Invented documents: copies, repeated rows, a shared identifier and rows without one."""
+    texts = [" ".join(f"{name}{i * j % 89}" for i in range(60)) for j, name in enumerate(("river", "stone", "cloud", "grass"), 1)]
+    found = [(1, texts[0]), (2, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[1]), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "s", 7) for i, t in found], "doc_id long, text string, source string, _count long")
+    folder = data_dir("sf0.001")
+
+    def pairs(table):
+        assert table.columns == docs.columns
+        return sorted(((r.doc_id, r.text) for r in table.collect()), key=str)
+
+    once = [(2, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3])]
+    alone = corpus_pipeline.drop_exact_copies(spark, docs, folder)
+    assert pairs(alone) == sorted([*once, (5, "")], key=str)
+    near = corpus_pipeline.drop_near_copies(spark, alone, folder)
+    assert pairs(near) == pairs(alone)
+    mixed = corpus_pipeline.mix_by_source(spark, near, folder)
+    assert pairs(mixed) == sorted(once, key=str)
+    assert corpus_pipeline.encode(spark, mixed, folder).count() == len(once)
+
+    good = corpus_pipeline.drop_low_quality(spark, docs, folder)
+    kept = pairs(good)
+    assert all(kept.count(pair) in (0, found.count(pair)) for pair in found)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, folder).count() == 0
