@@ -242,6 +242,16 @@ def test_quarantine_split_round_trips(spark, scratch_dir):
     assert clean.where("reason IS NOT NULL").count() == held.where("reason IS NULL").count() == 0 < held.count()
 
 
+def test_quarantine_without_bad_rows_is_an_empty_table(spark, scratch_dir):
+    from tidemark.plans import quality
+
+    target = os.path.join(scratch_dir, "split")
+    quality.split_quarantine(spark.createDataFrame([("a", t("00:00:00.100"))], "file string, Time timestamp_ntz"), target)
+    held = spark.read.parquet(f"{target}/part=quarantined")
+    assert held.columns == ["file", "Time", "reason"] and held.count() == 0
+    assert spark.read.parquet(f"{target}/part=clean").count() == 1
+
+
 def test_unreadable_history_fails_and_empty_history_is_none(spark, scratch_dir):
     target = os.path.join(scratch_dir, "Out_Data")
     os.makedirs(target)

@@ -137,11 +137,12 @@ FROM signal_samples WHERE "Time" IS NULL OR "Time" < TIMESTAMP '2000-01-01 00:00
 def split_quarantine(samples: DataFrame, target: str) -> None:
     """Write clean and quarantined rows apart, as Parquet below ``part=clean`` and ``part=quarantined``.
 
-    One pass writes both, so that together they hold every input row exactly once. ``reason`` is null in clean rows.
+    Each row has a reason or none, so that together they hold every input row exactly once. ``reason`` is null in
+    clean rows. Each part is written on its own, so that no task has to sort its rows by part.
     """
     tagged = samples.withColumn("reason", quarantine_reason())
-    part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    tagged.withColumn("part", part).write.partitionBy("part").parquet(target)
+    tagged.where("reason is null").write.parquet(f"{target}/part=clean")
+    tagged.where("reason is not null").write.parquet(f"{target}/part=quarantined")
 
 
 def sample_rows_one_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
