@@ -252,6 +252,22 @@ def test_quarantine_without_bad_rows_is_an_empty_table(spark, scratch_dir):
     assert spark.read.parquet(f"{target}/part=clean").count() == 1
 
 
+def test_replayed_gap_runs_find_the_seconds_once(spark, scratch_dir, monkeypatch):
+    samples = spark.createDataFrame(
+        [(file, t(f"00:00:0{second}.100")) for file in "ab" for second in (0, 1, 5)], "file string, Time timestamp_ntz"
+    )
+    day = dt.datetime(2022, 10, 10)
+    listing = spark.createDataFrame([("a", day), ("b", day + dt.timedelta(days=1))], "path string, modified_at timestamp_ntz")
+    one_by_one, at_once = (os.path.join(scratch_dir, name) for name in ("one_by_one", "at_once"))
+    jobs.replay_arrivals(samples, listing, lambda visible: jobs.update_gap_reports(spark, visible, one_by_one))
+    calls, find = [], jobs.gp.second_buckets
+    monkeypatch.setattr(jobs.gp, "second_buckets", lambda *args: calls.append(args) or find(*args))
+    assert len(jobs.replay_gap_reports(spark, samples, listing, at_once)) == 2
+    assert len(calls) == 1
+    found, want = (sorted(map(tuple, jobs.reports.read_reports(spark, target).collect())) for target in (at_once, one_by_one))
+    assert found == want and {row[0] for row in found} == {"a", "b"}
+
+
 def test_unreadable_history_fails_and_empty_history_is_none(spark, scratch_dir):
     target = os.path.join(scratch_dir, "Out_Data")
     os.makedirs(target)

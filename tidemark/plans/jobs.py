@@ -182,6 +182,20 @@ def replay_arrivals(
     return [(day, run(visible_on(samples, listing, day))) for day in arrival_days(samples, listing)]
 
 
+def replay_gap_reports(spark: SparkSession, samples: DataFrame, listing: DataFrame, target: str) -> list[tuple[dt.date, RunSummary]]:
+    """:func:`replay_arrivals` of :func:`update_gap_reports`.
+
+    The observed seconds of all files are found once. Every run then takes those of the files arrived by then,
+    so that the samples are not read again for each day.
+    """
+    seconds = stage(gp.second_buckets(samples, ["file"]))
+
+    def run(visible: DataFrame) -> RunSummary:
+        return _merge_gaps(spark, visible, target, 0.5, "day", GAP_START, True, ["file"], "lines")
+
+    return [(day, run(visible_on(seconds, listing, day))) for day in arrival_days(samples, listing)]
+
+
 def run_gap_detection(
     spark: SparkSession,
     source: str,
