@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -121,6 +123,16 @@ def test_bpe_equals_the_library(spark, odd):
     assert bpe.encode_texts(odd, vocabulary).count() == odd.count()
 
 
+def test_bpe_encoder_keeps_nothing_of_its_texts():
+    encoder = bpe._Encoder(bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    encoder.encode(pa.array(["first"]))
+    tracemalloc.start()
+    encoder.encode(pa.array([" ".join(f"q{i}z{i}" for i in range(50_000))]))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1 << 20
+
+
 def _splits(word, pieces, unknown):
     """Score and size of every way to split a word."""
     if not word:

@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of whole columns of texts.
 
-Words are first guessed by greedy longest match. A guess is the true encoding exactly when no
-merge across the border of two neighbouring tokens would have come before the merges that built
-them. This is checked for all distinct pairs of neighbours at once; only words with
-a failing pair are merged step by step.
+Megabytes of text are cut into words at once, and each distinct word among them is encoded once.
+Words of one length are merged side by side: in every round each word takes its earliest merge, and those
+without any are done. So all words of a round have the same number of tokens left, and a round is a few
+operations on whole arrays.
 """
 
 from __future__ import annotations
@@ -11,32 +11,27 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import slices
+from tidemark.llm.words import slices, text_bytes
 
-#: The published split pattern of this family of tokenizers, with white space as Unicode defines it.
-SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _SLICE_BYTES = 4 << 20
-_MOST_CACHED = 400_000
-_NEVER = np.iinfo(np.int64).max
-#: A merge rule is one number: its rank, then the token that it makes.
-_ID_BITS = 24
+_NEVER = np.iinfo(np.int32).max
+#: Longer words are merged one at a time, with a queue.
 _LONG_WORD = 64
-_START_BYTES = 4
-#: A space before a visible character always starts a new token.
-_BORDER, _UNCLEAR = re.compile(r" (?=\S)"), re.compile(r" (?:\s|$)")
+#: Words merged side by side, few enough for their tokens to stay in a processor's cache.
+_SIDE_BY_SIDE = 1 << 14
+_DECODED_ROWS = 512
 
 
 def _byte_letters() -> dict[str, int]:
@@ -64,171 +59,167 @@ class Vocabulary:
             self.tokens[i] = token.encode()
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         triples = [(model["vocab"][a], model["vocab"][b], model["vocab"][a + b]) for a, b in merges]
-        self.rules = {(a, b): rank << _ID_BITS | made for rank, (a, b, made) in enumerate(triples)}
-        self.left, self.right = np.arange(size), np.arange(size)
-        self.made_at = np.full(size, -1)
-        for rank, (a, b, made) in reversed([*enumerate(triples)]):
-            self.left[made], self.right[made], self.made_at[made] = a, b, rank
-        keys = np.array([a * size + b for a, b, _ in triples], dtype=np.int64)
-        self.merge_order = np.argsort(keys)
-        self.merge_keys = keys[self.merge_order]
-        self.byte_ids = [0] * 256
-        whole = self._stable_tokens()
-        self.ids = {}
+        #: The rank of each merge, and the token that the merge of each rank makes.
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(triples)}
+        self.made = np.array([made for *_, made in triples], dtype=np.int32)
+        keys = np.array([a * size + b for a, b in self.ranks], dtype=np.int64)
+        order = np.argsort(keys)
+        # A last key that no pair has, so that a search always ends at a key.
+        self.merge_keys = np.append(keys[order], size * size)
+        self.merge_ranks = np.append(np.array([*self.ranks.values()], dtype=np.int32)[order], np.int32(_NEVER))
+        self.byte_ids = np.zeros(256, dtype=np.int32)
         for i in model["vocab"].values():
             if len(self.tokens[i]) == 1:
                 self.byte_ids[self.tokens[i][0]] = i
-            if whole[i]:
-                self.ids[self.tokens[i]] = i
-        # The longest token with each start; bytes without an entry begin only tokens shorter than a start.
-        self.reach: dict[bytes, int] = {}
-        for token in self.ids:
-            if len(token) >= _START_BYTES:
-                start = token[:_START_BYTES]
-                self.reach[start] = max(len(token), self.reach.get(start, 0))
+        self.byte_ranks = self._ranks_of(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def _stable_tokens(self) -> np.ndarray:
-        """Which tokens are the encoding of their own bytes."""
-        built = np.flatnonzero(self.made_at >= 0)
-        stable = np.ones(len(self.tokens), dtype=bool)
-        stable[built] = self.compatible(self.left[built], self.right[built], joined=True)
-        for token in built[np.argsort(self.made_at[built])]:
-            stable[token] &= stable[self.left[token]] and stable[self.right[token]]
-        return stable
-
-    def _merge_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        keys = a * len(self.tokens) + b
-        at = np.minimum(np.searchsorted(self.merge_keys, keys), len(keys) and len(self.merge_keys) - 1)
-        return np.where(self.merge_keys[at] == keys, self.merge_order[at], _NEVER) if len(self.merge_keys) else np.full(len(keys), _NEVER)
-
-    def compatible(self, a: np.ndarray, b: np.ndarray, joined: bool = False) -> np.ndarray:
-        """Whether no merge crosses the border between the tokens of each pair.
-
-        The parts at the border are followed back in time, the youngest taken apart first. A
-        crossing merge wins if it comes before both parts were used up. ``joined`` leaves out the
-        merge of the two whole tokens.
+    def _ranks_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of tokens, ``_NEVER`` where there is none."""
+        keys = a.astype(np.int64) * len(self.tokens) + b
+        at = np.searchsorted(self.merge_keys, keys)
+        return np.where(self.merge_keys[at] == keys, self.merge_ranks[at], np.int32(_NEVER))
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of each word that the split pattern yields."""
+        data, offsets = text_bytes(words)
+        sizes, done = np.diff(offsets), []
+        order = np.argsort(sizes, kind="stable")
+        for alike in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if len(order) else ():
+            length = sizes[alike[0]]
+            if length > _LONG_WORD:
+                done += [([i], self._merge_long(data[offsets[i] : offsets[i + 1]])) for i in alike]
+                continue
+            for first in range(0, len(alike), _SIDE_BY_SIDE):
+                some = alike[first : first + _SIDE_BY_SIDE]
+                done += [(some[which], ids) for which, ids in self._merge(data[offsets[some] + np.arange(length)[:, None]])]
+        ends = np.zeros(len(words) + 1, np.int64)
+        for which, ids in done:
+            ends[1:][which] = len(ids)
+        ends = np.cumsum(ends)
+        tokens = np.zeros(ends[-1], np.int32)
+        for which, ids in done:
+            tokens[ends[which] + np.arange(len(ids))[:, None]] = ids
+        return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(tokens))
+
+    def _merge(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Exact merging of words of one length, one in each column: always the earliest rule, and the leftmost of equal ones.
+
+        Yields the columns that are done and their tokens, one round after another.
         """
-        fine, alive = np.ones(len(a), dtype=bool), np.arange(len(a))
-        used_a, used_b = np.full(len(a), _NEVER), np.full(len(a), _NEVER)
-        while len(alive):
-            if not joined:
-                rank = self._merge_rank(a, b)
-                crossed = (rank < used_a) & (rank <= used_b) & (rank != _NEVER)
-                fine[alive[crossed]] = False
-            else:
-                crossed = np.zeros(len(alive), dtype=bool)
-            joined = False
-            on = ~crossed & ((self.made_at[a] >= 0) | (self.made_at[b] >= 0))
-            alive, a, b, used_a, used_b = alive[on], a[on], b[on], used_a[on], used_b[on]
-            younger = self.made_at[a] > self.made_at[b]
-            used_a, used_b = np.where(younger, self.made_at[a], used_a), np.where(younger, used_b, self.made_at[b])
-            a, b = np.where(younger, self.right[a], a), np.where(younger, b, self.left[b])
-        return fine
-
-    def _longest_match(self, word: bytes) -> list[int]:
-        find, reach, found, at, size = self.ids.get, self.reach.get, [], 0, len(word)
-        while at < size:
-            end = at + reach(word[at : at + _START_BYTES], _START_BYTES - 1)
-            if end > size:
-                end = size
-            while (token := find(word[at:end])) is None:
-                end -= 1
-            found.append(token)
-            at = end
-        return found
-
-    def merge(self, word: bytes) -> list[int]:
-        """Exact merging: always the earliest rule, and the leftmost of equal ones."""
-        ids = [self.byte_ids[b] for b in word]
-        if len(ids) > _LONG_WORD:
-            return self._merge_long(ids)
-        find = self.rules.get
-        rules = [find(pair, _NEVER) for pair in zip(ids, ids[1:])]
-        while rules and (rule := min(rules)) != _NEVER:
-            at = rules.index(rule)
-            ids[at : at + 2] = [rule & ((1 << _ID_BITS) - 1)]
-            del rules[at]
-            if at:
-                rules[at - 1] = find((ids[at - 1], ids[at]), _NEVER)
-            if at < len(rules):
-                rules[at] = find((ids[at], ids[at + 1]), _NEVER)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a queue, whose cost stays near the length of the word."""
+        words, ids = np.arange(letters.shape[1]), self.byte_ids[letters]
+        ranks = self.byte_ranks[letters[:-1].astype(np.int32) * 256 + letters[1:]]
+        while len(ranks):
+            best = ranks.min(axis=0)
+            on = best != _NEVER
+            if not on.all():
+                yield words[~on], ids[:, ~on]
+                words, ids, ranks, best = words[on], ids[:, on], ranks[:, on], best[on]
+            if not len(words):
+                return
+            at, column, made = (ranks == best).argmax(axis=0), np.arange(len(words)), self.made[best]
+            before = np.arange(len(ranks))[:, None] < at
+            ids = np.where(before, ids[:-1], ids[1:])
+            ids[at, column] = made
+            ranks = np.where(before[:-1], ranks[:-1], ranks[1:])
+            left, right = np.flatnonzero(at > 0), np.flatnonzero(at < len(ranks))
+            ranks[at[left] - 1, left] = self._ranks_of(ids[at[left] - 1, left], made[left])
+            ranks[at[right], right] = self._ranks_of(made[right], ids[at[right] + 1, right])
+        yield words, ids
+
+    def _merge_long(self, letters: np.ndarray) -> np.ndarray:
+        """The same for one word with a queue, whose cost stays near the length of the word."""
+        ids = self.byte_ids[letters].tolist()
         after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids) - 1)]
-        queue = [(self.rules[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.rules]
+        queue = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
         heapq.heapify(queue)
         while queue:
-            rule, i, pair = heapq.heappop(queue)
+            rank, i, pair = heapq.heappop(queue)
             j = after[i]
             if j >= len(ids) or (ids[i], ids[j]) != pair:
                 continue
-            ids[i], ids[j], after[i] = rule & ((1 << _ID_BITS) - 1), -1, after[j]
+            ids[i], ids[j], after[i] = int(self.made[rank]), -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for k in (before[i], i):
-                if k >= 0 and after[k] < len(ids) and (new := (ids[k], ids[after[k]])) in self.rules:
-                    heapq.heappush(queue, (self.rules[new], k, new))
-        return [i for i in ids if i >= 0]
+                if k >= 0 and after[k] < len(ids) and (new := (ids[k], ids[after[k]])) in self.ranks:
+                    heapq.heappush(queue, (self.ranks[new], k, new))
+        return np.array([i for i in ids if i >= 0], dtype=np.int32)[:, None]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The tokens of each word that the split pattern yields."""
-        words = [*words]
-        guesses = [self._longest_match(word.encode()) for word in words]
-        lengths = np.fromiter(map(len, guesses), np.int64, len(guesses))
-        ids = np.fromiter(chain.from_iterable(guesses), np.int64, int(lengths.sum()))
-        owners = np.repeat(np.arange(len(words)), lengths)
-        inside = np.flatnonzero(owners[1:] == owners[:-1])
-        pairs, which = np.unique(ids[inside] * len(self.tokens) + ids[inside + 1], return_inverse=True)
-        failing = ~self.compatible(pairs // len(self.tokens), pairs % len(self.tokens))[which]
-        for word in np.unique(owners[inside[failing]]).tolist():
-            guesses[word] = self.merge(words[word].encode())
-        return dict(zip(words, guesses))
+
+@cache
+def _kinds() -> np.ndarray:
+    """White space, letter, number or other, for every character."""
+    kinds, characters = np.full(0x110000, _OTHER, np.uint8), "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((_SPACE, r"\p{White_Space}+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the first word of each text, and the end.
+
+    They are those of the published split pattern of this family of tokenizers::
+
+        's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
+    """
+    data, offsets = text_bytes(texts)
+    data, rows = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    if not len(data):
+        return pa.array([], pa.binary()), np.zeros(len(rows), np.int64)
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    kinds, new_text = _kinds()[codes], np.zeros(len(codes) + 1, dtype=bool)
+    new_text[np.searchsorted(characters, rows)] = True
+    starts = new_text[:-1].copy()
+    starts[1:] |= kinds[1:] != kinds[:-1]
+    # Before a visible character, the last white space stands alone, and a plain space belongs to the word.
+    last = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~new_text[1:-1])
+    starts[last] = True
+    starts[last[codes[last] == ord(" ")] + 1] = False
+    quotes = np.flatnonzero((codes == ord("'")) & starts)
+    for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
+        found = quotes
+        for i, letter in enumerate(ending, 1):
+            found = found[~new_text[found + i]]
+            found = found[codes[found + i] == ord(letter)]
+        starts[found + 1] = False
+        after = found + len(ending) + 1
+        starts[after[after < len(codes)]] = True
+    cuts = np.append(characters[starts], len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, rows)
 
 
 class _Encoder:
-    """Encodes texts piece by piece; pieces end before single spaces. The words in them are remembered."""
+    """Encodes columns of texts with the added tokens in them."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words: dict[str, list[int]] = {}
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        if len(self.words) > _MOST_CACHED:
-            self.words = {}
-        parts = [self.special.split(text) if self.special else [text] for text in texts]
-        pieces = [[self._pieces(part) if i % 2 == 0 else part for i, part in enumerate(row)] for row in parts]
-        plain = [p for row in pieces for p in row[::2]]
-        first = self._learn({p[0] for p in plain}, "")
-        after_space = self._learn(set().union(*(p[1:] for p in plain)), " ")
-
-        def ids(part: list[str] | str) -> Iterable[int]:
-            if isinstance(part, str):
-                return (self.vocabulary.special[part],)
-            return chain(first[part[0]], chain.from_iterable(map(after_space.__getitem__, part[1:])))
-
-        return [[*chain.from_iterable(map(ids, row))] for row in pieces]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        return _BORDER.split(text) if _UNCLEAR.search(text) else text.split(" ")
-
-    def _learn(self, pieces: set[str], lead: str) -> dict[str, list[int]]:
-        """The tokens of each piece, with ``lead`` before it."""
-        words = {piece: lead + piece for piece in pieces if piece.isalpha()}
-        mixed = {piece: SPLIT.findall(lead + piece) for piece in pieces - words.keys()}
-        self.words.update(self.vocabulary.encode_words(set(words.values()).union(*mixed.values()) - self.words.keys()))
-        known = self.words
-        found = {piece: known[word] for piece, word in words.items()}
-        found.update((piece, [*chain.from_iterable(map(known.__getitem__, split))]) for piece, split in mixed.items())
-        return found
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text; added tokens are found first."""
+        if not self.special or not any(pc.any(pc.match_substring(texts, name)).as_py() for name in self.vocabulary.special):
+            return self._encode_plain(texts)
+        parts = [self.special.split(text) for text in texts.to_pylist()]
+        added = np.array([i % 2 == 1 for row in parts for i in range(len(row))])
+        plain = self._encode_plain(pa.array([part if i % 2 == 0 else "" for row in parts for i, part in enumerate(row)], pa.string()))
+        offsets = plain.offsets.to_numpy()
+        ids = np.insert(plain.values.to_numpy(), offsets[:-1][added], [self.vocabulary.special[name] for row in parts for name in row[1::2]])
+        offsets = offsets + np.append(0, np.cumsum(added))
+        return pa.ListArray.from_arrays(offsets[np.cumsum([0, *map(len, parts)])].astype(np.int32), pa.array(ids, pa.int32()))
+
+    def _encode_plain(self, texts: pa.Array) -> pa.ListArray:
+        words, firsts = _words(texts)
+        words = words.dictionary_encode()
+        tokens = self.vocabulary.encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(firsts)), tokens.values)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -240,10 +231,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary)
         for batch in slices(batches, _SLICE_BYTES):
-            ids = encoder.encode(batch.column("text").to_pylist())
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = np.fromiter(chain.from_iterable(ids), np.int32, int(offsets[-1]))
-            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, values)], ["doc_id", "ids"])
+            yield pa.record_batch([batch.column("doc_id"), encoder.encode(batch.column("text"))], ["doc_id", "ids"])
 
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -254,15 +242,22 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = vocabulary.tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = pa.array(tokens, pa.binary())
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids or ())).decode("utf-8", "replace") for ids in _lists(batch.column("ids"))]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for first in range(0, batch.num_rows, _DECODED_ROWS):
+                rows = batch.slice(first, _DECODED_ROWS)
+                yield pa.record_batch([*rows.columns, _joined(rows.column("ids"), spelling)], ["doc_id", "ids", "text"])
 
     columns = encoded.select("doc_id", "ids")
     return columns.mapInArrow(run, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
 
 
-def _lists(column: pa.ListArray) -> Iterator[list[int] | None]:
-    """Rows one at a time, so that only one row's numbers are Python objects."""
-    for row in column:
-        yield row.values.to_numpy().tolist() if row.is_valid else None
+def _joined(ids: pa.ListArray, spelling: pa.Array) -> pa.Array:
+    """The text of each row's tokens; a null row has none."""
+    data, offsets = text_bytes(spelling.take(ids.flatten()))
+    ends = offsets[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)))]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
