@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_dir
@@ -59,3 +61,10 @@ def test_phrases_of_documents(spark):
     folder = data_dir("sf0.01")
     docs = [(r.lang, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     assert sorted(map(tuple, queries.phrases_by_language(spark, folder).collect())) == _brute(docs, 2000, 30, 80)
+
+
+def test_a_task_passes_on_a_phrase_once():
+    everything = np.full(1 << 20, 2**64 - 1, np.uint64)
+    batches = [pa.record_batch({"lang": ["en"] * 2, "text": ["one two three", "two three. one two"]})] * 5
+    counted = pa.Table.from_batches(collocations._phrase_counter(2, everything)(iter(batches))).column("n").to_pylist()
+    assert sorted(counted) == [10, 10]

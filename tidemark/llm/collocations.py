@@ -14,7 +14,7 @@ of them share a hash with a chance of three in a million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ NO_LANGUAGE = "und"
 _BREAKS = byte_set(*b".,;:!?", *range(0x0A, 0x0E))
 _SEPARATORS = _BREAKS | byte_set(0x20, 0x09)
 _SLICE_BYTES = 16 << 20
+#: Phrases whose counts a task adds up before it passes them on.
+_HELD_PHRASES = 1 << 20
 #: Stands in the places after a phrase's last word and comes before all words.
 _NONE = -(2**63)
 _COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -70,26 +72,47 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def _count_phrases(texts: DataFrame, n_words: int, shorter: np.ndarray) -> DataFrame:
-    """``key, w1.., n`` for phrases whose first and last ``n_words - 1`` words pass the filter."""
+def _phrase_counter(n_words: int, shorter: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``mapInArrow`` body: ``key, w1.., n``, where a task names a phrase once for all its texts, as far as memory allows."""
     names = ["key", *_COLUMNS[:n_words], "n"]
 
+    def rows(held: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column.view(np.int64)) for column in held], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((len(names), 0), np.uint64)
         for batch in slices(batches, _SLICE_BYTES):
-            found = [np.zeros((n_words + 1, 0), np.uint64)]
+            found = [held]
             for _, keys, pieces in _split(batch):
                 if len(keys) < n_words:
                     continue
                 passes = may_hold(shorter, shingle_hashes(keys, n_words - 1))
                 at = np.flatnonzero(passes[:-1] & passes[1:] & (pieces[: 1 - n_words] == pieces[n_words - 1 :]))
                 phrases = [keys[at + i] for i in range(n_words)]
-                found.append(np.stack([joined_hashes(phrases), *phrases]))
-            rows = np.concatenate(found, axis=1)
-            _, first, counts = np.unique(rows[0], return_index=True, return_counts=True)
-            yield pa.record_batch([*(pa.array(c.view(np.int64)) for c in rows[:, first]), pa.array(counts)], names)
+                found.append(np.stack([joined_hashes(phrases), *phrases, np.ones(len(at), np.uint64)]))
+            held = _added_up(np.concatenate(found, axis=1))
+            if held.shape[1] > _HELD_PHRASES:
+                yield rows(held)
+                held = held[:, :0]
+        yield rows(held)
+
+    return run
+
 
-    found = texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
-    return found.groupBy(*names[:-1]).agg(F.sum("n").alias("n"))
+def _added_up(rows: np.ndarray) -> np.ndarray:
+    """One column for each number in the first row, with the sum of the last row."""
+    order = np.argsort(rows[0])
+    keys = rows[0][order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sums = np.add.reduceat(rows[-1][order], firsts) if len(firsts) else rows[-1]
+    return np.concatenate([rows[:-1, order[firsts]], sums[None]])
+
+
+def _count_phrases(texts: DataFrame, n_words: int, shorter: np.ndarray) -> DataFrame:
+    """``key, w1.., n`` for phrases whose first and last ``n_words - 1`` words pass the filter."""
+    names = ["key", *_COLUMNS[:n_words]]
+    found = texts.mapInArrow(_phrase_counter(n_words, shorter), ", ".join(f"{name} long" for name in [*names, "n"]))
+    return found.groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _common_phrases(texts: DataFrame, words: DataFrame, least: int, staging: Staging) -> DataFrame:
