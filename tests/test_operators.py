@@ -157,6 +157,20 @@ def test_constant_runs_cross_hours(spark):
     assert got == {(base - 40, base + 59, 100, 1.0), (base + 300, base + 7599, 7300, 3.0)}
 
 
+def test_constant_runs_of_columns_sort_each_second_once(spark):
+    """The runs are those of each column alone, and no sort holds a row for every column of a second."""
+    base = 1664582400 + 3600 * 5
+    rng = random.Random(5)
+    points = [(base - 90 + i, 1.0 if i < 150 else float(i // 40), None if rng.random() < 0.02 else 7.0) for i in range(4000) if i not in (60, 700)]
+    rows = spark.createDataFrame([("s", *p) for p in points], "key string, sec long, a double, b double")
+    out = series.constant_runs_of_columns(rows, ["key"], ["a", "b"], 30, "Signal")
+    alone = {(c, r["run_start"], r["run_end"], r["n_seconds"], r["Value"]) for c in ("a", "b")
+             for r in series.constant_runs(rows.select("key", "sec", F.col(c).alias("Value")).where("Value is not null"), ["key"], 30).collect()}
+    got = [(r["Signal"], r["run_start"], r["run_end"], r["n_seconds"], r["Value"]) for r in out.collect()]
+    assert len(got) == len(set(got)) > 50 and set(got) == alone
+    assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trailing_mean_and_interpolation_cross_hours(spark):
     base = 1664582400 + 3600 * 7
     rng = random.Random(3)
