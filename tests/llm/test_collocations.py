@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.conftest import data_dir
@@ -68,3 +70,18 @@ def test_a_task_passes_on_a_phrase_once():
     batches = [pa.record_batch({"lang": ["en"] * 2, "text": ["one two three", "two three. one two"]})] * 5
     counted = pa.Table.from_batches(collocations._phrase_counter(2, everything)(iter(batches))).column("n").to_pylist()
     assert sorted(counted) == [10, 10]
+
+
+def test_counting_holds_little_more_than_its_counts():
+    """On made-up texts of random words, where nearly every phrase is new."""
+    everything, rng = np.full(1 << 20, 2**64 - 1, np.uint64), random.Random(5)
+    texts = pa.array([" ".join(f"{rng.getrandbits(20):x}" for _ in range(10_000)) for _ in range(250)])
+    batch = pa.record_batch({"lang": pa.array(["en"] * len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        counted = sum(pc.sum(rows.column("n")).as_py() for rows in collocations._phrase_counter(4, everything)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == len(texts) * 9_997
+    assert peak < 300 << 20

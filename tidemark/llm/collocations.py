@@ -37,6 +37,9 @@ _SEPARATORS = _BREAKS | byte_set(0x20, 0x09)
 _SLICE_BYTES = 16 << 20
 #: Phrases whose counts a task adds up before it passes them on.
 _HELD_PHRASES = 1 << 20
+#: Places of phrases that a task gathers before it adds them to its counts, and counts that it passes on at once.
+_GATHERED_PLACES = 1 << 18
+_ROWS_AT_ONCE = 1 << 16
 #: Stands in the places after a phrase's last word and comes before all words.
 _NONE = -(2**63)
 _COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -76,25 +79,28 @@ def _phrase_counter(n_words: int, shorter: np.ndarray) -> Callable[[Iterator[pa.
     """``mapInArrow`` body: ``key, w1.., n``, where a task names a phrase once for all its texts, as far as memory allows."""
     names = ["key", *_COLUMNS[:n_words], "n"]
 
-    def rows(held: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(column.view(np.int64)) for column in held], names)
+    def rows(held: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, held.shape[1], _ROWS_AT_ONCE):
+            yield pa.record_batch([pa.array(column[at : at + _ROWS_AT_ONCE].view(np.int64)) for column in held], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((len(names), 0), np.uint64)
+        none = np.zeros((len(names), 0), np.uint64)
+        held, gathered, places = none, [], 0
         for batch in slices(batches, _SLICE_BYTES):
-            found = [held]
             for _, keys, pieces in _split(batch):
                 if len(keys) < n_words:
                     continue
                 passes = may_hold(shorter, shingle_hashes(keys, n_words - 1))
                 at = np.flatnonzero(passes[:-1] & passes[1:] & (pieces[: 1 - n_words] == pieces[n_words - 1 :]))
                 phrases = [keys[at + i] for i in range(n_words)]
-                found.append(np.stack([joined_hashes(phrases), *phrases, np.ones(len(at), np.uint64)]))
-            held = _added_up(np.concatenate(found, axis=1))
-            if held.shape[1] > _HELD_PHRASES:
-                yield rows(held)
-                held = held[:, :0]
-        yield rows(held)
+                gathered.append(_added_up(np.stack([joined_hashes(phrases), *phrases, np.ones(len(at), np.uint64)])))
+                places += gathered[-1].shape[1]
+                if places > _GATHERED_PLACES:
+                    held, gathered, places = _added_up(np.concatenate([held, *gathered], axis=1)), [], 0
+                if held.shape[1] > _HELD_PHRASES:
+                    yield from rows(held)
+                    held = none
+        yield from rows(_added_up(np.concatenate([held, *gathered], axis=1)))
 
     return run
 
@@ -104,8 +110,10 @@ def _added_up(rows: np.ndarray) -> np.ndarray:
     order = np.argsort(rows[0])
     keys = rows[0][order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    sums = np.add.reduceat(rows[-1][order], firsts) if len(firsts) else rows[-1]
-    return np.concatenate([rows[:-1, order[firsts]], sums[None]])
+    added = rows[:, order[firsts]]
+    if len(firsts):
+        added[-1] = np.add.reduceat(rows[-1][order], firsts)
+    return added
 
 
 def _count_phrases(texts: DataFrame, n_words: int, shorter: np.ndarray) -> DataFrame:
