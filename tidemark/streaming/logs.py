@@ -19,11 +19,11 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions import timecols as tc
-from tidemark.streaming.jobs import ALERT_SECONDS, arrivals
+from tidemark.streaming.jobs import ALERT_SECONDS, arrivals, start_with_state
 
 DELIVERY_SCHEMA = "arrived_at timestamp_ntz, file string, Time timestamp_ntz"
 ALERT_LOG_SCHEMA = "arrived_at timestamp_ntz, file string, init_gap timestamp_ntz, end_gap timestamp_ntz, gap_seconds bigint, action string"
@@ -105,12 +105,12 @@ def start_alert_log(
         tc.from_number("arrived", F.lit("us")).alias("arrived_at"), "file", tc.from_seconds(F.col("init")).alias("init_gap"),
         tc.from_seconds(F.col("end")).alias("end_gap"), (F.col("end") - F.col("init")).alias("gap_seconds"), "action",
     )
-    return _started(log.writeStream.format("parquet").option("path", target), checkpoint, available_now, "alert_log")
+    return _started(spark, log.writeStream.format("parquet").option("path", target), checkpoint, available_now, "alert_log")
 
 
-def _started(writer, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _started(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = writer.outputMode("append").option("checkpointLocation", checkpoint).queryName(name)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(spark, writer.trigger(availableNow=True) if available_now else writer)
 
 
 def alert_log(spark: SparkSession, target: str) -> DataFrame:
@@ -166,7 +166,7 @@ def start_status_log(
         after.unpersist()
 
     rows = _deliveries(spark, source, files_per_trigger)
-    return _started(rows.writeStream.foreachBatch(handle), checkpoint, available_now, "status_log")
+    return _started(spark, rows.writeStream.foreachBatch(handle), checkpoint, available_now, "status_log")
 
 
 def status_log(spark: SparkSession, target: str) -> DataFrame:
