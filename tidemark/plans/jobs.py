@@ -148,11 +148,10 @@ def update_long_table(
                 if day is not None:
                     starts[signal] = max(start, tc.folder_day(day))
     with pending.prepared(ds.downsample(samples, signals, start, time_col, starts=starts), target) as rows:
-        n = rows.count()
-        if n:
+        counts = {(r["Date"], r["Signal"]): r["count"] for r in rows.groupBy("Date", "Signal").count().collect()}
+        if counts:
             long_table.write_long(rows, target)
-        parts = [tuple(r) for r in rows.select("Date", "Signal").distinct().collect()] if n else []
-    return RunSummary(resume_from=starts, rows_written=n, partitions=sorted(parts))
+    return RunSummary(resume_from=starts, rows_written=sum(counts.values()), partitions=sorted(counts))
 
 
 def arrival_days(samples: DataFrame, listing: DataFrame) -> list[dt.date]:
