@@ -319,6 +319,21 @@ def test_downsampling_from_a_tree_with_mixed_time_units(spark, scratch_dir):
     assert gaps.rows_written == 2
 
 
+def test_samples_are_not_shuffled_for_the_units_of_few_files(spark, scratch_dir):
+    root, found, plans = _tree(scratch_dir), [], []
+    _write(scratch_dir, f"{FOLDER}/50%25 + more.parquet", [t("00:00:01") + dt.timedelta(seconds=i) for i in range(5000)], "ns")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for own in ("1k", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
+        rows = tree.read_tree(spark, root, skip_bad_files=True)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        found.append(sorted(map(tuple, rows.collect())))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [False, True]
+    assert found[0] == found[1] and len(found[0]) == 5012
+    assert (f"{FOLDER}/50%25 + more.parquet", t("00:00:01")) in found[0]
+
+
 def test_misspelt_signal_fails_the_tree_job(spark, scratch_dir):
     root = _tree(scratch_dir)
     with pytest.raises(ValueError):
