@@ -189,6 +189,20 @@ def test_gap_job_start_admits_whole_files_and_writes_nothing_without_gaps(spark,
     assert summary.rows_written == 0 and not os.path.exists(none)
 
 
+def test_new_gaps_join_stored_records_without_being_grouped(spark):
+    schema, second = "file string, init_gap timestamp_ntz, end_gap timestamp_ntz, date string", "2022-10-02"
+    new = [(file, t("00:00:01"), t("00:00:05"), "20221001") for file in ("a", "e", None)]
+    unparsable = ("old", None, t("00:00:09"), "20221001")
+    misfiled, beside = (("b", t("00:00:01", second), t("00:00:05", second), day) for day in ("20221001", "20221002"))
+    untouched = ("d", t("00:00:01", "2022-10-03"), t("00:00:05", "2022-10-03"), "20221003")
+    kept = ("c", *beside[1:])
+    found = spark.createDataFrame(new, schema)
+    history = spark.createDataFrame([new[0], new[2], new[2], unparsable, unparsable, misfiled, kept, untouched], schema)
+    content = jobs._placed(found, history, found.select("date").distinct(), ["file"], ["date"])
+    assert sorted(map(tuple, content.collect()), key=str) == sorted([*new, unparsable, beside, kept], key=str)
+    assert content._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
 def test_hourly_reports_and_json_arrays(spark, scratch_dir):
     rows = spark.createDataFrame([("midnight", t("23:59:58")), ("midnight", t("00:00:03", "2022-10-02"))],
                                  "file string, Time timestamp_ntz")

gap_run_report: compare new gaps with stored ones without grouping all

Symptom: To merge new gaps into the stored reports, tasks held all gap records at once to drop repeats, and spilled when memory was short.
Evidence: With 114 MB for six tasks and 5.5 million samples, this merge and the writing of reports spilled 16 MB, and a task held 79 MB. With 228 MB a task held 111 MB.
Fix: New gaps never repeat among themselves, so only the stored records are made distinct, and new gaps that are stored already are left out by an anti join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1762 -> 1308 s, shuffle 3.48 -> 2.94 GB, spill 0.09 -> 0.00 GB, read 2.70 -> 2.68 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7925 -> 6448 s, shuffle 20.85 -> 18.89 GB, spill 0.64 -> 0.00 GB, read 16.35 -> 16.22 GB, longest task 78 -> 33 s, peak JVM execution memory of a task 1208 -> 940 MB; with hot keys, at 1 GB of input CPU 1616 -> 1512 s, shuffle 3.52 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.72 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -107,17 +107,22 @@ def _merge_gaps(
 
 
 def _placed(found: DataFrame, history: DataFrame, touched: DataFrame, keys: list[str], bucket_cols: list[str]) -> DataFrame:
-    """The whole content of all folders that new gaps, or stored records placed by their own start, fall into."""
+    """The whole content of all folders that new gaps, or stored records placed by their own start, fall into.
+
+    New gaps never repeat, so they are only compared with the stored records, which are usually far fewer.
+    """
     own = [tc.day_key(F.col("init_gap")), tc.hour_key(F.col("init_gap"))]
+    columns = [*keys, "init_gap", "end_gap", *bucket_cols]
     stored_in_touched = history.join(touched, bucket_cols, "left_semi")
     # Records with an unparsable start stay in the bucket they were stored under.
     placed = stored_in_touched.select(
         *keys, "init_gap", "end_gap", *[F.coalesce(expr, F.col(name)).alias(name) for expr, name in zip(own, bucket_cols)]
     )
-    fresh = found.unionByName(placed).distinct()
-    landing = fresh.select(*bucket_cols).distinct().join(touched, bucket_cols, "left_anti")
+    landing = placed.select(*bucket_cols).distinct().join(touched, bucket_cols, "left_anti")
     kept = history.join(landing, bucket_cols, "left_semi")
-    return fresh.unionByName(kept.select(*keys, "init_gap", "end_gap", *bucket_cols)).distinct()
+    stored = placed.unionByName(kept.select(*columns)).distinct()
+    known = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in columns]
+    return found.select(*columns).alias("new").join(stored.alias("stored"), known, "left_anti").unionByName(stored)
 
 
 def update_long_table(
